@@ -15,6 +15,7 @@ an executor is lost and its tasks run again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -58,7 +59,7 @@ def ordered_positions(
     local = ranged.select(
         "*",
         F.row_number().over(w).alias("_local_pos"),
-        *[F.sum(c).over(w).alias(f"_local_{c}") for c in sum_cols],
+        *[F.sum(c).over(w).alias(f"_lsum_{c}") for c in sum_cols],
     )
 
     totals = ranged.groupBy(_SLICE, *group_cols).agg(
@@ -73,11 +74,14 @@ def ordered_positions(
         *[F.coalesce(F.sum(f"_slice_{c}").over(before), F.lit(0)).alias(f"_before_{c}")
           for c in sum_cols],
     )
-    o = offsets.alias("o")
-    joined = local.alias("l").join(o, _null_safe_on(local.alias("l"), o, [_SLICE, *group_cols]), "inner")
-    out_cols = [F.col(f"l.{c}") for c in df.columns]
-    out_cols.append((F.col("l._local_pos") + F.col("o._rows_before")).alias(position_col))
-    out_cols += [(F.col(f"l._local_{c}") + F.col(f"o._before_{c}")).alias(f"{c}_running")
+    tag = uuid.uuid4().hex[:8]
+    la, oa = f"l{tag}", f"o{tag}"
+    o = offsets.alias(oa)
+    lf = local.alias(la)
+    joined = lf.join(o, _null_safe_on(lf, o, [_SLICE, *group_cols]), "inner")
+    out_cols = [F.col(f"{la}.{c}") for c in df.columns]
+    out_cols.append((F.col(f"{la}._local_pos") + F.col(f"{oa}._rows_before")).alias(position_col))
+    out_cols += [(F.col(f"{la}._lsum_{c}") + F.col(f"{oa}._before_{c}")).alias(f"{c}_running")
                  for c in sum_cols]
     return joined.select(*out_cols)
 
