@@ -54,3 +54,33 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_shipped: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on Python workers (once per Spark context).
+
+    Grouped pandas functions import their NumPy helpers on the executors;
+    the package is zipped on the driver and handed to ``addPyFile``, which
+    sends it to every executor.
+    """
+    import zipfile
+
+    import reviewlens
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _shipped:
+        return
+    root = os.path.dirname(os.path.abspath(reviewlens.__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="reviewlens-py-"), "reviewlens.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(out)
+    _shipped.add(key)
