@@ -187,15 +187,19 @@ def detail_names(details: DataFrame) -> DataFrame:
             .select("appid", F.col("_latest.name").alias("name")))
 
 
-def register_new_games(games: DataFrame, pages: DataFrame, details: DataFrame, now: str) -> DataFrame:
-    """Stored games unchanged, plus every pulled game not stored yet."""
+def new_games(games: DataFrame, pages: DataFrame, details: DataFrame, now: str) -> DataFrame:
+    """Every pulled game not stored yet, named from its latest details response."""
     pulled = pages.select("appid").distinct()
     new = pulled.join(games.select("appid"), "appid", "left_anti")
-    named = new.join(detail_names(details), "appid", "left").select(
+    return new.join(detail_names(details), "appid", "left").select(
         "appid",
         F.coalesce(F.col("name"), F.concat(F.lit("App "), F.col("appid").cast("string"))).alias("name"),
         F.lit(now).alias("first_seen_at"))
-    return games.select("appid", "name", "first_seen_at").unionByName(named)
+
+
+def register_new_games(games: DataFrame, pages: DataFrame, details: DataFrame, now: str) -> DataFrame:
+    """Stored games unchanged (first write wins), plus every pulled game not stored yet."""
+    return games.select("appid", "name", "first_seen_at").unionByName(new_games(games, pages, details, now))
 
 
 def ingest_summary(pages: DataFrame, occurrences: DataFrame) -> DataFrame:
