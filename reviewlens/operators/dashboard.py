@@ -216,11 +216,18 @@ def playtime_quantiles_approx(reviews: DataFrame, accuracy: int = 10000) -> Data
                                       for i, name in enumerate(("p25", "p50", "p75", "p90"))])
 
 
-def distinct_reviewers_approx(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact review count and a HyperLogLog++ estimate of distinct authors per game."""
+def distinct_reviewers_approx(reviews: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact review count and a sketch estimate of distinct authors per game.
+
+    The DataSketches HLL sketch is exact for small sets (it keeps the hashed
+    values themselves until it needs to switch), has a relative standard
+    error of about 1.04 / sqrt(2^lg_config_k) beyond that, and merges across
+    tasks, so every game is counted in one partial-aggregation pass.
+    """
     return reviews.groupBy("appid").agg(
-        _count().alias("reviews"),
-        F.approx_count_distinct("steamid", rsd).cast("double").alias("reviewers_estimate"))
+        F.count(F.lit(1)).alias("reviews"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("steamid", lg_config_k)), F.lit(0))
+        .cast("double").alias("reviewers_estimate"))
 
 
 GAME_CATALOG_SQL = """
