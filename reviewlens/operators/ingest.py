@@ -151,25 +151,35 @@ def ingest_reviews(stored: DataFrame, normalized: DataFrame) -> DataFrame:
     return stored.select(*cols).unionByName(new_reviews(stored, normalized).select(*cols))
 
 
-def refresh_reviewers(reviewers: DataFrame, normalized: DataFrame, now: str) -> DataFrame:
-    """Upsert authors: the latest occurrence sets both counts, first_seen_at stays."""
-    latest = (normalized.groupBy("steamid")
-              .agg(F.max(F.struct(*ARRIVAL, "num_games_owned", "num_reviews")).alias("_l"))
-              .select("steamid", F.lit(True).alias("_seen"),
-                      F.col("_l.num_games_owned").alias("_games"),
-                      F.col("_l.num_reviews").alias("_reviews")))
+def latest_author_counts(normalized: DataFrame) -> DataFrame:
+    """Each author's counts from their latest occurrence by arrival order."""
+    return (normalized.groupBy("steamid")
+            .agg(F.max(F.struct(*ARRIVAL, "num_games_owned", "num_reviews")).alias("_l"))
+            .select("steamid", F.col("_l.num_games_owned").alias("num_games_owned"),
+                    F.col("_l.num_reviews").alias("num_reviews")))
+
+
+def upsert_reviewers(reviewers: DataFrame, latest: DataFrame, now: str) -> DataFrame:
+    """Stored authors with their latest counts; new authors first seen ``now``."""
+    seen = latest.select("steamid", F.lit(True).alias("_seen"),
+                         F.col("num_games_owned").alias("_games"), F.col("num_reviews").alias("_reviews"))
     stored = reviewers.withColumn("_stored", F.lit(True))
-    j = stored.join(latest, "steamid", "full_outer")
-    seen = F.col("_seen").isNotNull()
+    j = stored.join(seen, "steamid", "full_outer")
+    was_seen = F.col("_seen").isNotNull()
     return j.select(
         "steamid",
-        F.when(seen, F.col("_games")).otherwise(F.col("num_games_owned")).alias("num_games_owned"),
-        F.when(seen, F.col("_reviews")).otherwise(F.col("num_reviews")).alias("num_reviews"),
+        F.when(was_seen, F.col("_games")).otherwise(F.col("num_games_owned")).alias("num_games_owned"),
+        F.when(was_seen, F.col("_reviews")).otherwise(F.col("num_reviews")).alias("num_reviews"),
         F.when(F.col("_stored").isNull(), F.lit(now)).otherwise(F.col("first_seen_at"))
         .alias("first_seen_at"),
     )
 
 
+def refresh_reviewers(reviewers: DataFrame, normalized: DataFrame, now: str) -> DataFrame:
+    """Upsert authors: the latest occurrence sets both counts, first_seen_at stays."""
+    return upsert_reviewers(reviewers, latest_author_counts(normalized), now)
+
+
 _DETAILS_BODY = MapType(StringType(), StructType([
     StructField("data", StructType([StructField("name", StringType())]))]))
 

@@ -18,8 +18,12 @@ pages. Each micro-batch therefore:
    contained, against the reviews stored before the stream started, and
    replaces those ids in ``streamed_reviews``;
 4. scores the streamed reviews that have text and no score row yet;
-5. rebuilds the reviewers and games tables from the stored ones and all
-   occurrences, and the per-day counts of streamed reviews.
+5. records the latest counts of every author it has seen, the games it
+   added, and the per-day counts of streamed reviews.
+
+The stored tables are never rewritten: the current reviews, reviewers and
+games are the stored rows combined with these small state tables, so the
+work of a micro-batch grows with what was streamed, not with the store.
 
 The state lives in the store's tables, not in Spark's state store, so it
 survives restarts and is shared with batch readers.
@@ -95,22 +99,37 @@ class StreamingRefresh:
         """The stored reviews plus every streamed review: the store's current reviews table."""
         return self.store.reviews.unionByName(self.streamed_reviews())
 
+    def new_games(self) -> DataFrame:
+        return _read_or_empty(self.spark, self._path("new_games"), self.store.games.schema)
+
+    def author_counts(self) -> DataFrame:
+        return _read_or_empty(self.spark, self._path("author_counts"),
+                              "steamid string, num_games_owned bigint, num_reviews bigint")
+
+    def reviewers(self) -> DataFrame:
+        """Stored authors upserted with the latest counts of every streamed occurrence."""
+        return ops.upsert_reviewers(self.store.reviewers, self.author_counts(), self.now)
+
+    def games(self) -> DataFrame:
+        return self.store.games.unionByName(self.new_games())
+
+    def daily_counts(self) -> DataFrame:
+        return _read_or_empty(self.spark, self._path(DAILY),
+                              "appid bigint, day date, new_reviews bigint, new_recommended bigint")
+
     def process(self, batch: DataFrame, epoch_id: int) -> None:
+        """Fold one micro-batch of landed pages into the store; replaying an epoch changes nothing."""
         spark = self.spark
-        batch = batch.persist()
-        try:
-            runs = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
-            if not runs:
-                return
-            # 1. Land the pages of this epoch (a replay overwrites the same folder).
-            batch.write.mode("overwrite").parquet(os.path.join(self._path(LANDED), f"epoch={epoch_id}"))
-        finally:
-            batch.unpersist()
-
-        touched = spark.createDataFrame([(r,) for r in runs], "run_id bigint")
-        pages = self.landed().join(touched, "run_id", "left_semi")
+        runs = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
+        if not runs:
+            return
+        # 1. Land the pages of this epoch, by pull (a replay overwrites the same folder).
+        (batch.write.mode("overwrite").partitionBy("run_id")
+         .parquet(os.path.join(self._path(LANDED), f"epoch={epoch_id}")))
+        touched = F.col("run_id").isin(runs)
+        pages = self.landed().filter(touched)
         # 2. Recompute the touched pulls' occurrences from all their landed pages.
-        before_ids = self.occurrences().join(touched, "run_id", "left_semi").select("recommendation_id")
+        before_ids = self.occurrences().filter(touched).select("recommendation_id")
         fresh = ops.normalized_page_reviews(
             ops.accepted_occurrences(pages, self.max_reviews, self.language)).checkpoint()
         candidates = before_ids.unionByName(fresh.select("recommendation_id")).distinct().checkpoint()
@@ -130,16 +149,14 @@ class StreamingRefresh:
             sentiment.score_sentiment(todo, self.load_classifier), self.now).checkpoint()
         if scored.limit(1).count():
             scored.write.mode("append").parquet(table_path(self.location, "review_scores"))
-        # 5. Reviewers, games and daily counts as of everything landed so far.
-        replace_table(ops.refresh_reviewers(self._base("reviewers"), all_occ, self.now),
-                      self.state, "reviewers")
-        replace_table(ops.register_new_games(self._base("games"), self.landed(),
-                                             self.store.game_details, self.now), self.state, "games")
+        # 5. What the stream changed in the other tables: latest author counts, new games,
+        #    and the daily counts of streamed reviews. None of these reads or rewrites the
+        #    stored tables in full; readers combine them with the stored rows.
+        replace_table(ops.latest_author_counts(all_occ), self.state, "author_counts")
+        replace_table(ops.new_games(self.store.games, self.landed(), self.store.game_details, self.now),
+                      self.state, "new_games")
         replace_table(daily_counts(self.streamed_reviews()), self.state, DAILY)
 
-    def _base(self, table: str) -> DataFrame:
-        return self.store.table(table)
-
     def start(self, landing: str, checkpoint: str, available_now: bool = True,
               max_files_per_trigger: int | None = None, glob: str | None = None) -> StreamingQuery:
         reader = self.spark.readStream.schema(REVIEW_PAGE)

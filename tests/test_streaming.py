@@ -73,7 +73,12 @@ def test_stream_with_late_pages_and_restart_equals_batch(spark, workdir):
     ids = {r.recommendation_id for r in scored.collect()}
     assert {"a1", "a2", "dup"} <= ids and "b1" not in ids
     counts = {(r.appid, str(r.day)): (r.new_reviews, r.new_recommended)
-              for r in daily_counts(refresh.streamed_reviews()).collect()}
+              for r in refresh.daily_counts().collect()}
+    assert counts == {(r.appid, str(r.day)): (r.new_reviews, r.new_recommended)
+                      for r in daily_counts(refresh.streamed_reviews()).collect()}
+    batch_reviewers = ingest.refresh_reviewers(edge_store(spark)[1], ingest.normalized_page_reviews(
+        ingest.accepted_occurrences(all_pages)), NOW)
+    assert _sorted(refresh.reviewers()) == _sorted(batch_reviewers)
     assert counts == {(1, "2024-01-01"): (3, 3), (1, "2024-01-06"): (1, 1)}
-    reviewers = {r.steamid: r for r in spark.read.parquet(table_path(refresh.state, "reviewers")).collect()}
+    reviewers = {r.steamid: r for r in refresh.reviewers().collect()}
     assert reviewers["a1"].first_seen_at == NOW and reviewers["u1"].first_seen_at == "2024-01-01 00:00:00"
