@@ -183,8 +183,11 @@ def arima_forecast(series: DataFrame, fits: DataFrame | None = None, order=(2, 1
 
 
 def arima_summary(series: DataFrame, fits: DataFrame | None = None, order=(2, 1, 2)) -> DataFrame:
-    """The fit of every series as (statistic, value) rows; coefficients also give '<name>.se' rows."""
-    fits = fits if fits is not None else arima_fits(series, order)
+    """The fit of every series as (statistic, value) rows; coefficients also give '<name>.se' rows.
+
+    The fits are read three times below, so they are checkpointed once.
+    """
+    fits = (fits if fits is not None else arima_fits(series, order)).checkpoint()
     stats = fits.filter(F.col("statistic").isNotNull() & (F.col("statistic") != "forecast"))
     values = stats.select("appid", "metric", "status", "statistic", "value")
     ses = (stats.filter(F.col("value2").isNotNull())
