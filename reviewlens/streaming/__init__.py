@@ -1 +1 @@
-"""streaming."""
+"""Structured Streaming jobs over a landing folder of review pages."""
