@@ -364,3 +364,47 @@ SELECT r.run_id, r.appid, coalesce(p.pulled, 0) AS pulled, p.earliest, p.latest,
        coalesce(p.pulled, 0) = 0 AS failed
 FROM runs r LEFT JOIN per p ON r.run_id = p.run_id
 """
+
+
+def edited_review_changes(stored: DataFrame, normalized: DataFrame) -> DataFrame:
+    """Pulled copies of stored reviews that differ from the stored row.
+
+    Insert-or-ignore keeps the stored row, so edits made after a review was
+    stored (new text, new vote counts, a changed verdict) never reach the
+    table. This lists, per stored review pulled again, the latest pulled copy
+    when it differs, with what changed.
+    """
+    latest = (normalized.groupBy("recommendation_id")
+              .agg(F.max(F.struct(*ARRIVAL, "review_text", "votes_up", "voted_up",
+                                  "timestamp_updated")).alias("_l"))
+              .select("recommendation_id",
+                      F.col("_l.run_id").alias("run_id"),
+                      F.col("_l.review_text").alias("pulled_text"),
+                      F.col("_l.votes_up").alias("pulled_votes_up"),
+                      F.col("_l.voted_up").alias("pulled_voted_up"),
+                      F.col("_l.timestamp_updated").alias("pulled_updated")))
+    s = stored.select("recommendation_id", "appid", "review_text", "votes_up", "voted_up")
+    j = s.join(latest, "recommendation_id")
+    text_changed = ~F.col("review_text").eqNullSafe(F.col("pulled_text"))
+    votes_changed = ~F.col("votes_up").eqNullSafe(F.col("pulled_votes_up"))
+    verdict_changed = ~F.col("voted_up").eqNullSafe(F.col("pulled_voted_up"))
+    return (j.filter(text_changed | votes_changed | verdict_changed)
+            .select("recommendation_id", "appid", "run_id", "pulled_updated",
+                    text_changed.alias("text_changed"),
+                    (F.col("pulled_votes_up") - F.col("votes_up")).alias("votes_up_change"),
+                    verdict_changed.alias("verdict_changed")))
+
+
+EDITED_REVIEW_CHANGES_SQL = f"""
+WITH n AS ({NORMALIZED_PAGE_REVIEWS_SQL}),
+l AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY recommendation_id ORDER BY run_id DESC, page_no DESC,
+                                     position DESC) AS rn FROM n) WHERE rn = 1)
+SELECT r.recommendation_id, r.appid, l.run_id, l.timestamp_updated AS pulled_updated,
+       r.review_text IS DISTINCT FROM l.review_text AS text_changed,
+       l.votes_up - r.votes_up AS votes_up_change,
+       r.voted_up IS DISTINCT FROM l.voted_up AS verdict_changed
+FROM reviews r JOIN l ON r.recommendation_id = l.recommendation_id
+WHERE r.review_text IS DISTINCT FROM l.review_text OR r.votes_up IS DISTINCT FROM l.votes_up
+   OR r.voted_up IS DISTINCT FROM l.voted_up
+"""

@@ -333,3 +333,39 @@ GROUP BY 1, 2
 
 WEEKLY_TREND_SQL = _weekly_sql(f"CAST(date_trunc('week', {DAY_SQL}) AS DATE)")
 WEEKLY_TREND_SUNDAY_SQL = _weekly_sql(f"CAST({DAY_SQL} - CAST(dayofweek({DAY_SQL}) AS INTEGER) AS DATE)")
+
+
+def sentiment_drift_weekly(reviews: DataFrame, scores: DataFrame) -> DataFrame:
+    """Weekly mean signed sentiment per game and its change from the previous week with scores.
+
+    Flags opinion shifts (after a patch or a launch) that the volume-based
+    reports miss. Weeks start on Monday; weeks without a scored review are
+    skipped, like days in the day-over-day report.
+    """
+    from reviewlens.functions.columns import signed_sentiment
+
+    weekly = (with_scores(reviews, scores)
+              .select("appid", week_start(utc_day("timestamp_created")).alias("week_start"),
+                      signed_sentiment().alias("signed"))
+              .filter(F.col("signed").isNotNull())
+              .groupBy("appid", "week_start")
+              .agg(F.count(F.lit(1)).alias("scored_reviews"), F.avg("signed").alias("avg_sentiment")))
+    w = Window.partitionBy("appid").orderBy("week_start")
+    return weekly.select(
+        "appid", "week_start", "scored_reviews",
+        F.round("avg_sentiment", 3).alias("avg_sentiment"),
+        F.round(F.col("avg_sentiment") - F.lag("avg_sentiment").over(w), 3).alias("change_from_prev_week"))
+
+
+SENTIMENT_DRIFT_WEEKLY_SQL = f"""
+WITH w AS (
+  SELECT r.appid, CAST(date_trunc('week', {DAY_SQL}) AS DATE) AS week_start, count(*) AS scored_reviews,
+         avg(CASE s.sentiment_label WHEN 'positive' THEN s.sentiment_score
+                  WHEN 'neutral' THEN s.sentiment_score * 0.0 WHEN 'negative' THEN -s.sentiment_score END) AS m
+  FROM reviews r JOIN review_scores s ON r.recommendation_id = s.recommendation_id
+  WHERE s.sentiment_score IS NOT NULL AND s.sentiment_label IN ('positive', 'neutral', 'negative')
+  GROUP BY 1, 2)
+SELECT appid, week_start, scored_reviews, round(m, 3) AS avg_sentiment,
+       round(m - lag(m) OVER (PARTITION BY appid ORDER BY week_start), 3) AS change_from_prev_week
+FROM w
+"""

@@ -86,3 +86,8 @@ def run_reports(spark: SparkSession, location: str, appid: int | None = None,
         appid = busiest_game(s.reviews)
     status, _ = ops.run_reports(s.reviews, s.reviewers, s.review_scores, appid, pivot_date)
     return status
+
+
+def sentiment_drift_weekly(spark: SparkSession, location: str) -> DataFrame:
+    s = _store(spark, location)
+    return ops.sentiment_drift_weekly(s.reviews, s.review_scores)
