@@ -27,8 +27,14 @@ ARRIVAL = ("run_id", "page_no", "position")
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Drop repeated landings of the same page; copies share (run_id, page_no)."""
-    return pages.dropDuplicates(["run_id", "page_no"])
+    """Drop repeated landings of the same page; copies share (run_id, page_no).
+
+    Pages are hash-partitioned by ``run_id`` once: that layout satisfies the
+    de-duplication, the per-pull stop rules, the offsets and their joins, so
+    the pages are shuffled a single time. A pull is at most a few dozen
+    pages, so no partition is dominated by one key.
+    """
+    return pages.repartition("run_id").dropDuplicates(["run_id", "page_no"])
 
 
 def accepted_occurrences(pages: DataFrame, max_reviews: int = 2000,
@@ -55,12 +61,11 @@ def accepted_occurrences(pages: DataFrame, max_reviews: int = 2000,
     per_page = kept.select("run_id", "appid", "page_no", matching.alias("_m"))
     per_page = per_page.withColumn("_n", F.size("_m"))
 
+    # Reviews of the pull before each page. The pages are already partitioned by
+    # run_id, so this window only sorts each pull's page rows in place.
     before = (Window.partitionBy("run_id").orderBy("page_no")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (per_page.select("run_id", "page_no", "_n")
-               .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-               .select("run_id", "page_no", "_offset"))
-    capped = (per_page.join(offsets, ["run_id", "page_no"])
+    capped = (per_page.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
               .filter(F.col("_offset") < max_reviews))
     exploded = capped.select("run_id", "appid", "page_no", "_offset",
                              F.posexplode("_m").alias("_k", "_e"))
