@@ -382,3 +382,25 @@ DISTINCT_REVIEWERS_EXACT_SQL = """
 SELECT appid, count(*) AS reviews, CAST(count(DISTINCT steamid) AS DOUBLE) AS reviewers_estimate
 FROM reviews GROUP BY appid
 """
+
+
+def review_language_mix(reviews: DataFrame) -> DataFrame:
+    """Share of each review language per game and month, to see which markets a game reached.
+
+    Counts are aggregated per (game, month, language) first; the monthly
+    totals are a window over that small table.
+    """
+    counts = (reviews.select("appid", F.trunc(utc_day("timestamp_created"), "month").alias("month"),
+                             "language")
+              .groupBy("appid", "month", "language").agg(_count().alias("review_count")))
+    w = Window.partitionBy("appid", "month")
+    return counts.select("appid", "month", "language", "review_count",
+                         (F.col("review_count") / F.sum("review_count").over(w)).alias("share"))
+
+
+REVIEW_LANGUAGE_MIX_SQL = f"""
+WITH c AS (SELECT r.appid, CAST(date_trunc('month', {DAY_SQL}) AS DATE) AS month, r.language,
+                  count(*) AS review_count
+           FROM reviews r GROUP BY 1, 2, 3)
+SELECT *, review_count / sum(review_count) OVER (PARTITION BY appid, month) AS share FROM c
+"""

@@ -86,3 +86,7 @@ def playtime_quantiles_approx(spark: SparkSession, location: str) -> DataFrame:
 
 def distinct_reviewers_approx(spark: SparkSession, location: str) -> DataFrame:
     return ops.distinct_reviewers_approx(_store(spark, location).reviews)
+
+
+def review_language_mix(spark: SparkSession, location: str) -> DataFrame:
+    return ops.review_language_mix(_store(spark, location).reviews)
