@@ -123,3 +123,11 @@ def test_missing_evaluation_record_reads_as_none(spark, workdir):
     assert models.load_eval(spark, workdir) is None
     models.write_eval(spark, {"n_test": 3}, workdir, ["b", "a"])
     assert models.load_eval(spark, workdir, ["a", "b"]) == {"n_test": 3}
+
+
+def test_select_features_reports_missing_columns(spark):
+    df = spark.createDataFrame([("a", 1, 3.0, 1.0)], "recommendation_id string, voted_up long, "
+                                                      "review_length double, votes_up double")
+    picked, missing = models.select_features(df, exclude=["votes_up"])
+    assert picked.columns == ["recommendation_id", "voted_up", "review_length"]
+    assert "votes_up" not in missing and "sentiment_signed" in missing and len(missing) == 15
