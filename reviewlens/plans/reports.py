@@ -69,7 +69,7 @@ def weekly_trend_sunday(spark: SparkSession, location: str) -> DataFrame:
 
 
 def busiest_game(reviews: DataFrame) -> int | None:
-    """The appid with the most reviews (ties to the smallest); one small row reaches the driver."""
+    """The appid with the most reviews (ties to the smallest); one small row reaches the Spark driver."""
     row = (reviews.groupBy("appid").count()
            .orderBy(F.col("count").desc(), F.col("appid").asc()).limit(1).collect())
     return row[0]["appid"] if row else None

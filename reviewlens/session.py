@@ -63,7 +63,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on Python workers (once per Spark context).
 
     Grouped pandas functions import their NumPy helpers on the executors;
-    the package is zipped on the driver and handed to ``addPyFile``, which
+    the package is zipped on the Spark driver and handed to ``addPyFile``, which
     sends it to every executor.
     """
     import zipfile

@@ -1,4 +1,4 @@
-"""A hand-made store of seven reviews whose report values are worked out by hand.
+"""A store of seven reviews, made up for the tests, whose report values are worked out by hand.
 
 Games 1, 2 and 3; authors u1 to u4 are stored, u9 is not. 2024-01-07 is a
 Sunday. r5 has only spaces and r6 only a newline, so neither is scored.

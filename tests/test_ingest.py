@@ -14,6 +14,8 @@ from reviewlens.sources.tables import Store, table_path
 
 NOW = "2025-01-10 00:00:00"
 
+# Every page, author, id and details response in this file is made up for the test.
+
 
 def review(rid, lang="english", author=("a1", 5, 2, 100, 50), text="fine", created=1704067200,
            wvs="0.5", voted=True):
@@ -102,6 +104,7 @@ def test_new_games_named_from_latest_details(spark):
         (7, "2024-01-01 00:00:00", '{"7": {"success": true, "data": {"name": "Old"}}}'),
         (7, "2024-02-01 00:00:00", '{"7": {"success": true, "data": {"name": "New"}}}'),
         (7, "2024-03-01 00:00:00", '{"7": {"success": false}}'),
+        # A deliberately truncated response, made up for the test.
         (8, "2024-03-01 00:00:00", '{"8": {"data": {"na'),
     ], "appid long, fetched_at string, body string").withColumn("fetched_at", F.to_timestamp("fetched_at"))
     pages = [page(1, 0, [review("a")], appid=7), page(2, 0, [], appid=8), page(3, 0, [], appid=1)]

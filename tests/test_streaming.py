@@ -21,6 +21,7 @@ def _store(spark, root):
         table_path(root, "game_details"))
 
 
+# Pages made up for the test: two pulls, one ended early by a failed page.
 PAGES = [
     page(1, 0, [review("a1", text="good"), review("dup", text="first copy")]),
     page(1, 1, [review("a2", text="bad")]),
