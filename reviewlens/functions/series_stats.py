@@ -344,7 +344,7 @@ def _css_residuals(z, phi, theta):
     return e[p:]
 
 
-def arima_fit(values, p: int = 2, q: int = 2, horizon: int = 7) -> dict:
+def arima_fit(values, p: int = 2, q: int = 2, horizon: int = 7, std_errors: bool = True) -> dict:
     """Fit ARIMA(p, 1, q) without a constant and forecast ``horizon`` steps.
 
     Coefficients are estimated by conditional sum of squares on the
@@ -391,12 +391,14 @@ def arima_fit(values, p: int = 2, q: int = 2, horizon: int = 7) -> dict:
         m = len(e)
         return 0.5 * m * math.log(2 * math.pi * s2) + sum(x * x for x in e) / (2 * s2)
 
-    try:
-        cov = np.linalg.inv(_hessian(neg_css_loglik, params, h=1e-4))
-        diag = np.diag(cov)
-        se = np.sqrt(np.where(diag > 0, diag, np.nan))
-    except np.linalg.LinAlgError:
-        se = np.full(len(params), np.nan)
+    se = np.full(len(params), np.nan)
+    if std_errors:
+        try:
+            cov = np.linalg.inv(_hessian(neg_css_loglik, params, h=1e-4))
+            diag = np.diag(cov)
+            se = np.sqrt(np.where(diag > 0, diag, np.nan))
+        except np.linalg.LinAlgError:
+            pass
 
     # Forecast of the differences from the filtered state, then integrate.
     t_mat, rr = _state_space(phi, theta)

@@ -120,7 +120,7 @@ FIT_SCHEMA = ("appid bigint, metric string, status string, statistic string, ste
               "value double, value2 double")
 
 
-def _arima_rows(order, horizon, min_days):
+def _arima_rows(order, horizon, min_days, std_errors=True):
     p, _, q = order
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -133,7 +133,7 @@ def _arima_rows(order, horizon, min_days):
             rows.append((appid, metric, "skipped", None, None, None, None))
             return pd.DataFrame(rows, columns=FIT_COLUMNS)
         try:
-            res = arima_fit(values, p=p, q=q, horizon=horizon)
+            res = arima_fit(values, p=p, q=q, horizon=horizon, std_errors=std_errors)
         except (ValueError, ArithmeticError, IndexError):
             res = {"converged": False}
         if not res.get("converged"):
@@ -154,11 +154,12 @@ def _arima_rows(order, horizon, min_days):
 FIT_COLUMNS = ["appid", "metric", "status", "statistic", "step", "value", "value2"]
 
 
-def arima_fits(series: DataFrame, order=(2, 1, 2), horizon: int = 7, min_days: int = 21) -> DataFrame:
+def arima_fits(series: DataFrame, order=(2, 1, 2), horizon: int = 7, min_days: int = 21,
+               std_errors: bool = True) -> DataFrame:
     """One grouped fit per series; long-form rows of statistics and forecasts."""
     return (spread_series(series.select("appid", "metric", "day", "value"))
             .groupBy("appid", "metric")
-            .applyInPandas(_arima_rows(order, horizon, min_days), FIT_SCHEMA))
+            .applyInPandas(_arima_rows(order, horizon, min_days, std_errors), FIT_SCHEMA))
 
 
 def arima_forecast(series: DataFrame, fits: DataFrame | None = None, order=(2, 1, 2),
@@ -167,7 +168,7 @@ def arima_forecast(series: DataFrame, fits: DataFrame | None = None, order=(2, 1
 
     Only the volume interval is clipped at zero; the point forecast is not.
     """
-    fits = fits if fits is not None else arima_fits(series, order, horizon)
+    fits = fits if fits is not None else arima_fits(series, order, horizon, std_errors=False)
     last = series.groupBy("appid", "metric").agg(F.max("day").alias("_last"))
     f = (fits.filter(F.col("statistic") == "forecast")
          .join(last, ["appid", "metric"])
