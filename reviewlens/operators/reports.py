@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.columns import pct, rounded, utc_day, week_start
+from reviewlens.functions.columns import pct, rounded, signed_sentiment, utc_day, week_start
 from reviewlens.functions.ordering import ntile_of, ordered_positions
 from reviewlens.operators.reviews import DAY_SQL, with_scores
 
@@ -342,8 +342,6 @@ def sentiment_drift_weekly(reviews: DataFrame, scores: DataFrame) -> DataFrame:
     reports miss. Weeks start on Monday; weeks without a scored review are
     skipped, like days in the day-over-day report.
     """
-    from reviewlens.functions.columns import signed_sentiment
-
     weekly = (with_scores(reviews, scores)
               .select("appid", week_start(utc_day("timestamp_created")).alias("week_start"),
                       signed_sentiment().alias("signed"))

@@ -9,8 +9,6 @@ with all series of all games fitted in parallel.
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

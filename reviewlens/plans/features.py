@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import features as ops
-from reviewlens.plans.reports import _store
+from reviewlens.sources.tables import open_store
 from reviewlens.session import scratch_path
 
 
 def features_of(spark: SparkSession, location: str) -> DataFrame:
-    s = _store(spark, location)
+    s = open_store(spark, location)
     return ops.build_review_features(s.reviews, s.review_scores, s.reviewers)
 
 

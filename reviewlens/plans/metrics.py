@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import metrics as ops
-from reviewlens.plans.reports import _store
+from reviewlens.sources.tables import open_store
 
 
 def _rows(spark: SparkSession, location: str) -> DataFrame:
-    s = _store(spark, location)
+    s = open_store(spark, location)
     return ops.sentiment_rows(s.reviews, s.review_scores)
 
 

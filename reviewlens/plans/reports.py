@@ -7,64 +7,58 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import reports as ops
 from reviewlens.operators import reviews as base
-from reviewlens.session import configure
-from reviewlens.sources.tables import Store
-
-
-def _store(spark: SparkSession, location: str) -> Store:
-    configure(spark)
-    return Store(spark, location)
+from reviewlens.sources.tables import open_store
 
 
 def scored_reviews(spark: SparkSession, location: str) -> DataFrame:
-    s = _store(spark, location)
+    s = open_store(spark, location)
     return base.scored_reviews(s.reviews, s.review_scores)
 
 
 def unscored_reviews(spark: SparkSession, location: str) -> DataFrame:
-    s = _store(spark, location)
+    s = open_store(spark, location)
     return base.unscored_reviews(s.reviews, s.review_scores)
 
 
 def pivot_comparison(spark: SparkSession, location: str,
                      pivot_date: str = ops.DEFAULT_PIVOT_DATE) -> DataFrame:
-    s = _store(spark, location)
+    s = open_store(spark, location)
     return ops.pivot_comparison(s.reviews, s.review_scores, pivot_date)
 
 
 def rolling_7d(spark: SparkSession, location: str) -> DataFrame:
-    return ops.rolling_7d(_store(spark, location).reviews)
+    return ops.rolling_7d(open_store(spark, location).reviews)
 
 
 def helpfulness_percentiles(spark: SparkSession, location: str) -> DataFrame:
-    return ops.helpfulness_percentiles(_store(spark, location).reviews)
+    return ops.helpfulness_percentiles(open_store(spark, location).reviews)
 
 
 def day_over_day(spark: SparkSession, location: str) -> DataFrame:
-    return ops.day_over_day(_store(spark, location).reviews)
+    return ops.day_over_day(open_store(spark, location).reviews)
 
 
 def playtime_buckets(spark: SparkSession, location: str) -> DataFrame:
-    return ops.playtime_buckets(_store(spark, location).reviews)
+    return ops.playtime_buckets(open_store(spark, location).reviews)
 
 
 def top_reviewers(spark: SparkSession, location: str, n: int = 50) -> DataFrame:
-    s = _store(spark, location)
+    s = open_store(spark, location)
     return ops.top_reviewers(s.reviews, s.reviewers, n)
 
 
 def sentiment_vs_verdict(spark: SparkSession, location: str) -> DataFrame:
-    s = _store(spark, location)
+    s = open_store(spark, location)
     return ops.sentiment_vs_verdict(s.reviews, s.review_scores)
 
 
 def weekly_trend(spark: SparkSession, location: str) -> DataFrame:
-    s = _store(spark, location)
+    s = open_store(spark, location)
     return ops.weekly_trend(s.reviews, s.review_scores, "monday")
 
 
 def weekly_trend_sunday(spark: SparkSession, location: str) -> DataFrame:
-    s = _store(spark, location)
+    s = open_store(spark, location)
     return ops.weekly_trend_sunday(s.reviews, s.review_scores)
 
 
@@ -81,7 +75,7 @@ def run_reports(spark: SparkSession, location: str, appid: int | None = None,
 
     Without an ``appid`` the game with the most reviews is reported.
     """
-    s = _store(spark, location)
+    s = open_store(spark, location)
     if appid is None:
         appid = busiest_game(s.reviews)
     status, _ = ops.run_reports(s.reviews, s.reviewers, s.review_scores, appid, pivot_date)
@@ -89,5 +83,5 @@ def run_reports(spark: SparkSession, location: str, appid: int | None = None,
 
 
 def sentiment_drift_weekly(spark: SparkSession, location: str) -> DataFrame:
-    s = _store(spark, location)
+    s = open_store(spark, location)
     return ops.sentiment_drift_weekly(s.reviews, s.review_scores)

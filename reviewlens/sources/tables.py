@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.schemas import STORED_SCHEMAS
+from reviewlens.session import configure
 
 STORED_TABLES = ("games", "reviewers", "reviews", "review_scores")
 RAW_TABLES = ("review_pages", "game_details")
@@ -74,3 +75,9 @@ class Store:
     @property
     def game_details(self) -> DataFrame:
         return self.table("game_details")
+
+
+def open_store(spark: SparkSession, location: str) -> Store:
+    """A store's tables in a session set up for the jobs (UTC, adaptive execution)."""
+    configure(spark)
+    return Store(spark, location)
