@@ -6,7 +6,7 @@ from reviewlens.plans import dashboard, metrics, reports
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_same_results_for_any_partition_count(spark, data_root):
