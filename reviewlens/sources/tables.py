@@ -25,18 +25,26 @@ def table_path(location: str, table: str) -> str:
 
 
 def scan_table(spark: SparkSession, location: str, table: str,
-               appid: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read one stored table, whole or for one game.
-
-    Stored tables are read with their declared schema, so a store written by
-    another tool still yields the expected columns and types.
+               appid: int | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Read one stored table, whole or for one game, from a file store or a database.
+
+    File formats read ``<location>/<table>.<fmt>``; text formats (JSON, CSV)
+    get the table's declared schema. ``fmt='jdbc'`` reads ``table`` from the
+    database at URL ``location`` through a JDBC driver the user puts on the
+    classpath, with ``options`` such as user and password. A game filter is
+    pushed down to the scan (or into the database query).
     """
-    path = os.path.join(location, f"{table}.{fmt}") if fmt == "parquet" else os.path.join(location, table)
-    reader = spark.read.format(fmt)
+    options = dict(options or {})
     schema = STORED_SCHEMAS.get(table)
-    if schema is not None and fmt != "parquet":
-        reader = reader.schema(schema)
-    df = reader.load(path)
+    if fmt == "jdbc":
+        df = spark.read.format("jdbc").options(url=location, dbtable=table, **options).load()
+    else:
+        reader = spark.read.format(fmt).options(**options)
+        if schema is not None and fmt in ("json", "csv"):
+            reader = reader.schema(schema)
+            if fmt == "csv":
+                reader = reader.option("header", options.get("header", "true"))
+        df = reader.load(os.path.join(location, f"{table}.{fmt}"))
     if appid is not None and "appid" in df.columns:
         df = df.filter(F.col("appid") == F.lit(appid))
     return df

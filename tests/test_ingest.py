@@ -151,3 +151,12 @@ def test_pages_read_with_declared_schema(spark, workdir):
     pages_df(spark, [page(1, 0, [review("a")])]).write.json(path)
     back = read_review_pages(spark, path, fmt="json")
     assert back.schema == REVIEW_PAGE and back.count() == 1
+
+
+def test_scan_table_reads_text_formats_with_declared_schema(spark, workdir):
+    from reviewlens.schemas import REVIEWS
+    from reviewlens.sources.tables import scan_table
+    _, _, reviews, _ = edge_store(spark)
+    reviews.write.json(os.path.join(workdir, "reviews.json"))
+    back = scan_table(spark, workdir, "reviews", appid=2, fmt="json")
+    assert back.schema == REVIEWS and [r.recommendation_id for r in back.collect()] == ["r7"]
