@@ -367,3 +367,33 @@ SELECT appid, week_start, scored_reviews, round(m, 3) AS avg_sentiment,
        round(m - lag(m) OVER (PARTITION BY appid ORDER BY week_start), 3) AS change_from_prev_week
 FROM w
 """
+
+
+def playtime_sentiment_curve(reviews: DataFrame, scores: DataFrame) -> DataFrame:
+    """Mean signed sentiment and recommend rate of scored reviews per game and playtime bucket.
+
+    Shows whether players with many hours write differently from how they
+    vote: text sentiment and verdict side by side along the playtime axis.
+    """
+    base = (with_scores(reviews, scores, "inner")
+            .select("appid", "voted_up", signed_sentiment().alias("signed"),
+                    playtime_bucket(F.col("playtime_at_review")).alias("playtime_bucket"))
+            .filter(F.col("signed").isNotNull()))
+    return base.groupBy("appid", "playtime_bucket").agg(
+        F.count(F.lit(1)).alias("scored_reviews"),
+        F.round(F.avg("signed"), 3).alias("avg_sentiment"),
+        pct(F.avg("voted_up"), 1).alias("recommend_pct"))
+
+
+PLAYTIME_SENTIMENT_CURVE_SQL = """
+WITH b AS (
+  SELECT r.appid, r.voted_up,
+         CASE s.sentiment_label WHEN 'positive' THEN s.sentiment_score
+              WHEN 'neutral' THEN s.sentiment_score * 0.0 WHEN 'negative' THEN -s.sentiment_score END AS signed,
+         CASE WHEN r.playtime_at_review < 600 THEN '0-10 hrs' WHEN r.playtime_at_review < 3000 THEN '10-50 hrs'
+              WHEN r.playtime_at_review < 12000 THEN '50-200 hrs' ELSE '200+ hrs' END AS playtime_bucket
+  FROM reviews r JOIN review_scores s ON r.recommendation_id = s.recommendation_id)
+SELECT appid, playtime_bucket, count(*) AS scored_reviews, round(avg(signed), 3) AS avg_sentiment,
+       round(100.0 * avg(voted_up), 1) AS recommend_pct
+FROM b WHERE signed IS NOT NULL GROUP BY 1, 2
+"""

@@ -85,3 +85,8 @@ def run_reports(spark: SparkSession, location: str, appid: int | None = None,
 def sentiment_drift_weekly(spark: SparkSession, location: str) -> DataFrame:
     s = open_store(spark, location)
     return ops.sentiment_drift_weekly(s.reviews, s.review_scores)
+
+
+def playtime_sentiment_curve(spark: SparkSession, location: str) -> DataFrame:
+    s = open_store(spark, location)
+    return ops.playtime_sentiment_curve(s.reviews, s.review_scores)
