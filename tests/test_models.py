@@ -130,3 +130,20 @@ def test_select_features_reports_missing_columns(spark):
     picked, missing = models.select_features(df, exclude=["votes_up"])
     assert picked.columns == ["recommendation_id", "voted_up", "review_length"]
     assert "votes_up" not in missing and "sentiment_signed" in missing and len(missing) == 15
+
+
+def test_boosted_trees_find_planted_signal(spark):
+    train, test = _synthetic(spark, seed=6), _synthetic(spark, seed=7)
+    fit = models.fit_boosted_trees(train, test, list(MODEL_FEATURES), rounds=20)
+    assert models.roc_auc_of(fit.predictions) > 0.85
+    probs = [r.probability for r in fit.predictions.collect()]
+    assert all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_forest_importances_sum_to_one_in_rank_order(spark):
+    train, test = _synthetic(spark, seed=8), _synthetic(spark, seed=9)
+    cols = list(MODEL_FEATURES)
+    ranked = models.forest_importances(models.fit_random_forest(train, test, cols, num_trees=25), cols)
+    assert abs(sum(v for _, v in ranked) - 1.0) < 1e-9
+    assert [v for _, v in ranked] == sorted((v for _, v in ranked), reverse=True)
+    assert ranked[0][0] == "sentiment_signed"

@@ -75,3 +75,18 @@ def test_arima_jobs_skip_short_series(spark, days, expected):
     if expected == "ok":
         fc = timeseries.arima_forecast(series).orderBy("day").collect()
         assert len(fc) == 7 and all(r.lower >= 0 and r.lower <= r.upper for r in fc)
+
+
+def test_time_series_job_covers_every_series(spark, data_root):
+    import os
+
+    from reviewlens.plans import timeseries as jobs
+    store = os.path.join(data_root, "sf0.001")
+    out = jobs.time_series_analysis(spark, store).collect()
+    daily = jobs.daily_series(spark, store)
+    games = {r.appid for r in daily.select("appid").distinct().collect()}
+    assert {(r.appid, r.metric) for r in out} == {(g, m) for g in games for m in ("volume", "sentiment")}
+    for r in out:
+        assert r.days >= 1 and len(r.spike_days) == min(5, r.days)
+        if r.forecast:
+            assert len(r.forecast) == 7
