@@ -147,3 +147,13 @@ def test_forest_importances_sum_to_one_in_rank_order(spark):
     assert abs(sum(v for _, v in ranked) - 1.0) < 1e-9
     assert [v for _, v in ranked] == sorted((v for _, v in ranked), reverse=True)
     assert ranked[0][0] == "sentiment_signed"
+
+
+def test_stratified_split_meets_each_class_quota(spark, data_root):
+    from reviewlens.plans import features as jobs
+    split = jobs.stratified_split(spark, os.path.join(data_root, "sf0.01")).toPandas()
+    counts = split["voted_up"].value_counts().to_dict()
+    quotas = feats.stratified_quotas(counts)
+    test = split[split["split"] == "test"]["voted_up"].value_counts().to_dict()
+    assert test == quotas and sum(quotas.values()) == -(-len(split) // 4)
+    assert split["recommendation_id"].is_unique
