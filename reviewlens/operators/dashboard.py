@@ -404,3 +404,43 @@ WITH c AS (SELECT r.appid, CAST(date_trunc('month', {DAY_SQL}) AS DATE) AS month
            FROM reviews r GROUP BY 1, 2, 3)
 SELECT *, review_count / sum(review_count) OVER (PARTITION BY appid, month) AS share FROM c
 """
+
+
+def tenure_bucket(days: F.Column) -> F.Column:
+    """Days between an author's first sighting and the review, in five groups."""
+    return (F.when(days.isNull(), "unknown")
+            .when(days < 0, "before stored")
+            .when(days < 30, "0-29 days")
+            .when(days < 365, "30-364 days")
+            .otherwise("365+ days"))
+
+
+def reviewer_tenure_effect(reviews: DataFrame, scores: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """Recommend rate and signed sentiment per game by how long the author had been stored.
+
+    Separates regular authors from newcomers; reviews whose author has no
+    stored row, or no first-sighting time, are 'unknown'. Reviews are joined
+    to one row per author, so the join never multiplies rows.
+    """
+    authors = reviewers.select("steamid", utc_day("first_seen_at").alias("_first_seen"))
+    base = (_signed_base(reviews, scores).join(authors, "steamid", "left")
+            .withColumn("tenure", tenure_bucket(F.datediff(utc_day("timestamp_created"), F.col("_first_seen")))))
+    return base.groupBy("appid", "tenure").agg(
+        _count().alias("review_count"),
+        pct(F.avg("voted_up"), 1).alias("recommend_pct"),
+        rounded(F.avg("sentiment_signed"), 3).alias("avg_sentiment"))
+
+
+REVIEWER_TENURE_EFFECT_SQL = f"""
+WITH b AS (
+  SELECT r.appid, r.voted_up, {SIGNED_SQL} AS signed,
+         {DAY_SQL} - CAST(substr(u.first_seen_at, 1, 10) AS DATE) AS days
+  FROM reviews r LEFT JOIN review_scores s ON r.recommendation_id = s.recommendation_id
+  LEFT JOIN reviewers u ON r.steamid = u.steamid)
+SELECT appid,
+       CASE WHEN days IS NULL THEN 'unknown' WHEN days < 0 THEN 'before stored' WHEN days < 30 THEN '0-29 days'
+            WHEN days < 365 THEN '30-364 days' ELSE '365+ days' END AS tenure,
+       count(*) AS review_count, round(100.0 * avg(voted_up), 1) AS recommend_pct,
+       round(avg(signed), 3) AS avg_sentiment
+FROM b GROUP BY 1, 2
+"""

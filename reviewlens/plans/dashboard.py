@@ -90,3 +90,8 @@ def distinct_reviewers_approx(spark: SparkSession, location: str) -> DataFrame:
 
 def review_language_mix(spark: SparkSession, location: str) -> DataFrame:
     return ops.review_language_mix(open_store(spark, location).reviews)
+
+
+def reviewer_tenure_effect(spark: SparkSession, location: str) -> DataFrame:
+    s = open_store(spark, location)
+    return ops.reviewer_tenure_effect(s.reviews, s.review_scores, s.reviewers)
