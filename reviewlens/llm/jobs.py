@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import extraction, language, mixing, private_data, quality, simhash, warc
+from reviewlens.llm import decontamination, extraction, language, mixing, private_data, quality, simhash, substrings, warc
 from reviewlens.session import scratch_path
 
 
@@ -82,3 +82,16 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
     return language.with_languages(docs.drop("lang"), model).select(
         "doc_id", "held_out", language.main_language(F.col("languages")).alias("lang_pred"),
         language.main_share(F.col("languages")).alias("score"), "languages")
+
+
+def unrepeated_texts(spark: SparkSession, location: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of what is left."""
+    kept = substrings.remove_repeated_passages(_table(spark, location, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """Every document that holds a test item, with the item, the alignment score and the words that it takes up."""
+    docs = _table(spark, location, "documents").select("doc_id", "text")
+    return (decontamination.with_leaks(docs, _table(spark, location, "benchmark"))
+            .select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*"))
