@@ -82,13 +82,17 @@ class TestItems:
         get = self.vocabulary.get
         return np.array([get(w, 0) for w in WORD.findall((text or "").lower())], np.int64)
 
-    def keep_rare(self, documents: dict[int, int], share: float) -> None:
-        """Keep the ``share`` of each item's n-grams that the fewest documents have, so that every item keeps some."""
-        kept, order = [], np.argsort(self.items, kind="stable")
+    def keep_rare(self, documents: dict[int, int], common: float) -> None:
+        """Drop n-grams in over ``common`` times as many documents as the item's median n-gram.
+
+        The measure is the item's own, so an item that many documents hold keeps
+        its seeds, and so do the parts of it that edited copies have left alone.
+        """
+        spread = np.array([documents.get(code, 0) for code in self.seeds.tolist()], np.int64)
+        order = np.argsort(self.items, kind="stable")
         ends = np.searchsorted(self.items[order], np.arange(len(self.ids) + 1))
-        for item in range(len(self.ids)):
-            ranked = sorted(order[ends[item]:ends[item + 1]].tolist(), key=lambda k: (documents.get(int(self.seeds[k]), 0), int(self.at[k])))
-            kept += ranked[:max(1, round(share * len(ranked)))]
+        kept = [k for a, b in zip(ends, ends[1:]) if b > a
+                for k in order[a:b][spread[order[a:b]] <= common * (np.median(spread[order[a:b]]) + 1)].tolist()]
         self.set_seeds([(int(self.seeds[k]), int(self.items[k]), int(self.at[k])) for k in kept])
 
     def leaks(self, text: str | None, least_score: float) -> list[dict]:
@@ -146,7 +150,7 @@ def seed_documents(docs: DataFrame, text: str, items: TestItems) -> dict[int, in
     return {r["seed"]: r["n"] for r in counted.collect()}
 
 
-def with_leaks(docs: DataFrame, items: DataFrame, text: str = "text", seed_words: int = 3, rare_share: float = 0.5,
+def with_leaks(docs: DataFrame, items: DataFrame, text: str = "text", seed_words: int = 3, common: float = 3.0,
                least_score: float = 0.5, block_chars: int = 20_000_000) -> DataFrame:
     """``docs`` plus ``leaks``, an array of (item_id, score, start_word, end_word).
 
@@ -159,7 +163,7 @@ def with_leaks(docs: DataFrame, items: DataFrame, text: str = "text", seed_words
     ship_package(docs.sparkSession)
     found: list[Column] = []
     for block in item_blocks(items, seed_words, block_chars):
-        block.keep_rare(seed_documents(docs, text, block), rare_share)
+        block.keep_rare(seed_documents(docs, text, block), common)
         found.append(_leaks_of(docs, block, least_score)(F.coalesce(F.col(text), F.lit(""))))
     return docs.withColumn("leaks", F.concat(*found))
 

@@ -23,12 +23,12 @@ SYMBOLS = r"[#*$%&|<>]"
 
 #: Ratios that a rule may test. A document without words has 0 everywhere.
 FEATURES = {
-    "word_length": F.try_divide("word_chars", "n_words"),
-    "symbol_share": F.try_divide("n_symbols", "n_words"),
-    "repeat_share": F.try_divide("n_repeat_words", "n_words"),
-    "duplicate_lines": F.try_divide("n_dup_lines", "n_lines"),
-    "upper_share": F.try_divide("n_upper", "word_chars"),
-    "mark_share": F.try_divide("n_marks", "n_words"),
+    "word_length": ("word_chars", "n_words"),
+    "symbol_share": ("n_symbols", "n_words"),
+    "repeat_share": ("n_repeat_words", "n_words"),
+    "duplicate_lines": ("n_dup_lines", "n_lines"),
+    "upper_share": ("n_upper", "word_chars"),
+    "mark_share": ("n_marks", "n_words"),
 }
 
 #: Points of each class's distribution at which a feature may be cut.
@@ -87,7 +87,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def with_features(stats: DataFrame) -> DataFrame:
-    return stats.withColumns({k: F.coalesce(v, F.lit(0.0)) for k, v in FEATURES.items()})
+    return stats.withColumns({name: F.coalesce(F.try_divide(*ratio), F.lit(0.0)) for name, ratio in FEATURES.items()})
 
 
 @dataclass(frozen=True)

@@ -37,8 +37,7 @@ BUCKET_BYTES = 16 << 20
 #: Stands for a NULL doc_id, which counts as larger than any other.
 NO_ID = (1 << 63) - 1
 
-PACKED = "bucket int, settled boolean, keys binary, docs binary"
-FOUND = "doc bigint, found binary"
+PACKED = "bucket int, keys binary, docs binary"
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -102,22 +101,26 @@ def packed(parts: list[tuple[int, np.ndarray]], buckets: int, both_ways: bool) -
     if both_ways:
         group = np.cumsum(fresh) - 1
         later = np.bincount(group, later)[group] > 0
-    rows = []
-    for settled, chosen, where in ((False, fresh, keys % np.uint64(buckets)), (True, later, docs % buckets)):
-        k, d, b = keys[chosen], docs[chosen], where[chosen].astype(np.int64)
-        order = np.argsort(b, kind="stable")
-        k, d, b = k[order], d[order], b[order]
-        ends = np.searchsorted(b, np.arange(buckets + 1))
-        rows += [(int(x), settled, k[ends[x]:ends[x + 1]].tobytes(), d[ends[x]:ends[x + 1]].tobytes())
-                 for x in np.unique(b)]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.bool_()),
-         pa.array([r[2] for r in rows], pa.binary()), pa.array([r[3] for r in rows], pa.binary())],
-        ["bucket", "settled", "keys", "docs"])
+    asked = dealt(keys[fresh], docs[fresh], keys[fresh] % np.uint64(buckets))
+    known = dealt(keys[later], docs[later], docs[later] % buckets)
+    rows = pa.concat_tables([asked.append_column("settled", pa.array([False] * len(asked), pa.bool_())),
+                             known.append_column("settled", pa.array([True] * len(known), pa.bool_()))])
+    yield from rows.combine_chunks().to_batches()
+
+
+def dealt(keys: np.ndarray, docs: np.ndarray, where: np.ndarray) -> pa.Table:
+    """One row (bucket, keys, docs) with packed arrays for each bucket in ``where``."""
+    order = np.argsort(where, kind="stable")
+    keys, docs = keys[order], docs[order]
+    buckets, starts = np.unique(where[order], return_index=True)
+    spans = list(zip(starts, [*starts[1:], len(keys)]))
+    return pa.table({"bucket": pa.array(buckets.astype(np.int32), pa.int32()),
+                     "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+                     "docs": pa.array([docs[a:b].tobytes() for a, b in spans], pa.binary())})
 
 
 def found_in_others(docs: DataFrame, keys_of: Callable[[dict], np.ndarray], buckets: int, both_ways: bool) -> DataFrame:
-    """(doc, found): the keys of each document that a smaller one has, with ``both_ways`` any other one.
+    """(doc, found), a row per document: the keys of each document that a smaller one has, with ``both_ways`` any other one.
 
     ``keys_of`` gives the keys of a row of ``docs``, whose first column is the document's id.
     """
@@ -138,38 +141,36 @@ def found_in_others(docs: DataFrame, keys_of: Callable[[dict], np.ndarray], buck
         yield from packed(parts, buckets, both_ways)
 
     def compare(table: pa.Table) -> pa.Table:
-        def joined(settled: bool) -> tuple[np.ndarray, np.ndarray]:
-            chosen = table.filter(pc.equal(table["settled"], settled))
-            return (np.frombuffer(b"".join(chosen["keys"].to_pylist()), np.uint64),
-                    np.frombuffer(b"".join(chosen["docs"].to_pylist()), np.int64))
-
-        keys, ids = joined(False)
+        """Of the entries of equal keys find those that an earlier document settles; deal them out by document."""
+        keys, ids = unpacked(table.filter(pc.invert(table["settled"])))
         order = np.lexsort((ids, keys))
         keys, ids = keys[order], ids[order]
         fresh = np.concatenate(([True], keys[1:] != keys[:-1]))[:len(keys)]
         group = np.cumsum(fresh) - 1
         later = ids > ids[fresh][group]
-        if both_ways and len(keys):
+        if both_ways:
             later = np.bincount(group, later)[group] > 0
-        known_keys, known_ids = joined(True)
+        known_keys, known_ids = unpacked(table.filter(table["settled"]))
         keys, ids = np.concatenate((keys[later], known_keys)), np.concatenate((ids[later], known_ids))
-        order = np.argsort(ids, kind="stable")
-        keys, ids = keys[order], ids[order]
-        each, starts = np.unique(ids, return_index=True)
-        ends = [*starts[1:], len(ids)]
-        return pa.table({"doc": pa.array(each, pa.int64()),
-                         "found": pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())})
+        return dealt(keys, ids, ids % buckets)
+
+    def gather(table: pa.Table) -> pa.Table:
+        keys, ids = unpacked(table)
+        each, number = np.unique(ids, return_inverse=True)
+        return pa.table({"doc": pa.array(each, pa.int64()), "found": dealt(keys, ids, number)["keys"]})
 
-    return docs.mapInArrow(pack, PACKED).groupBy("bucket").applyInArrow(compare, FOUND)
+    return (docs.mapInArrow(pack, f"{PACKED}, settled boolean").groupBy("bucket").applyInArrow(compare, PACKED)
+            .groupBy("bucket").applyInArrow(gather, "doc bigint, found binary"))
 
 
-def _keys(found: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(found or ()), np.uint64)
+def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and documents of packed rows."""
+    return (np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64),
+            np.frombuffer(b"".join(table["docs"].to_pylist()), np.int64))
 
 
-def _by_document(found: DataFrame) -> DataFrame:
-    """One row per document; it holds no more keys than the document has words."""
-    return found.groupBy("doc").agg(F.collect_list("found").alias("found")).hint("shuffle_hash")
+def _keys(found: bytes | None) -> np.ndarray:
+    return np.frombuffer(found or b"", np.uint64)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -200,7 +201,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("text"), pa.array(marks, pa.binary())],
                                              ["doc", "text", "near"])
 
-    narrowed = stored(texts.join(_by_document(shared), "doc", "left")
+    narrowed = stored(texts.join(shared.hint("shuffle_hash"), "doc", "left")
                       .mapInArrow(narrow, "doc bigint, text string, near binary"), "narrowed-texts")
 
     def window_keys(row: dict) -> np.ndarray:
@@ -228,7 +229,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
                  pa.array(kept, pa.binary()).cast(pa.string())], ["doc", "n_words", "n_removed", "kept_text"])
 
     schema = "doc bigint, n_words bigint, n_removed bigint, kept_text string"
-    untouched = narrowed.where("near is null").select("doc", "text", F.lit(None).cast("array<binary>").alias("found"))
-    touched = narrowed.where("near is not null").select("doc", "text").join(_by_document(repeated), "doc", "left")
+    untouched = narrowed.where("near is null").select("doc", "text", F.lit(None).cast("binary").alias("found"))
+    touched = narrowed.where("near is not null").select("doc", "text").join(repeated.hint("shuffle_hash"), "doc", "left")
     done = untouched.union(touched.select("doc", "text", "found")).mapInArrow(cut, schema)
     return done.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_removed", "kept_text")
