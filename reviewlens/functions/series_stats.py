@@ -1,4 +1,4 @@
-"""Unit-root test and ARIMA fit for one short daily series, with NumPy only.
+"""Unit-root test for one short daily series, with NumPy only.
 
 These run inside grouped ``applyInPandas`` tasks, one series per call. A
 series is one value per calendar day, so its length is bounded by the
@@ -106,343 +106,3 @@ def adf_test(values) -> dict:
     pval = mackinnon_p(stat)
     return {"n_obs": nobs, "used_lag": p, "adf_stat": stat, "p_value": pval,
             "is_stationary": pval < 0.05, "status": "ok"}
-
-
-# ---- ARIMA(p, 1, q) by exact Gaussian likelihood -------------------------
-
-
-def _constrain(x: np.ndarray) -> np.ndarray:
-    """Map free values to the coefficients of a stationary AR polynomial.
-
-    Partial autocorrelations r = x / sqrt(1 + x^2) lie in (-1, 1); the
-    Durbin-Levinson recursion turns them into AR coefficients.
-    """
-    r = x / np.sqrt(1.0 + x * x)
-    phi = np.zeros(len(r))
-    for k in range(len(r)):
-        prev = phi[:k].copy()
-        phi[k] = r[k]
-        for j in range(k):
-            phi[j] = prev[j] - r[k] * prev[k - 1 - j]
-    return phi
-
-
-def _unconstrain(phi) -> np.ndarray:
-    """Inverse of ``_constrain`` (Durbin-Levinson run backwards), clipped inside the region."""
-    cur = np.array(phi, dtype=float)
-    k = len(cur)
-    r = np.zeros(k)
-    for m in range(k - 1, -1, -1):
-        r[m] = np.clip(cur[m], -0.98, 0.98)
-        if m == 0:
-            break
-        denom = 1.0 - r[m] ** 2
-        cur = np.array([(cur[j] + r[m] * cur[m - 1 - j]) / denom for j in range(m)])
-    return r / np.sqrt(1.0 - r * r)
-
-
-def hannan_rissanen(z, p: int, q: int):
-    """Two-stage least-squares ARMA estimates: a long AR gives residuals, then one regression."""
-    z = np.asarray(z, dtype=float)
-    n = len(z)
-    m = int(min(max(p + q + 2, round(math.log(max(n, 2)) ** 2)), max(n // 4, p + q + 1)))
-    if n - m <= m + p + q + 2:
-        return np.zeros(p), np.zeros(q)
-    x = np.column_stack([z[m - i - 1:n - i - 1] for i in range(m)])
-    coef, *_ = np.linalg.lstsq(x, z[m:], rcond=None)
-    e = np.zeros(n)
-    e[m:] = z[m:] - x @ coef
-    t0 = m + max(p, q)
-    cols = [z[t0 - i:n - i] for i in range(1, p + 1)] + [e[t0 - j:n - j] for j in range(1, q + 1)]
-    beta, *_ = np.linalg.lstsq(np.column_stack(cols), z[t0:], rcond=None)
-    return beta[:p], beta[p:]
-
-
-def _state_space(phi: np.ndarray, theta: np.ndarray):
-    p, q = len(phi), len(theta)
-    r = max(p, q + 1)
-    t = np.zeros((r, r))
-    t[:p, 0] = phi
-    t[:-1, 1:] = np.eye(r - 1)
-    rr = np.zeros(r)
-    rr[0] = 1.0
-    rr[1:q + 1] = theta
-    return t, rr
-
-
-def _kalman(z, phi: np.ndarray, theta: np.ndarray):
-    """Innovations and their variances (for unit noise variance) of an ARMA series.
-
-    The filter starts at the stationary covariance. Once the covariance
-    stops changing the gain is fixed, and each step is a few scalar
-    operations, which keeps a likelihood evaluation cheap in plain Python.
-    """
-    t, rr = _state_space(phi, theta)
-    r = len(rr)
-    rrt = np.outer(rr, rr)
-    try:
-        p0 = np.linalg.solve(np.eye(r * r) - np.kron(t, t), rrt.reshape(-1)).reshape(r, r)
-    except np.linalg.LinAlgError:
-        return None
-    tm = t.tolist()
-    rl = rr.tolist()
-    pm = p0.tolist()
-    a = [0.0] * r
-    n = len(z)
-    v = [0.0] * n
-    f = [0.0] * n
-    steady = False
-    gain = None
-    fss = 0.0
-    rng = range(r)
-    for i in range(n):
-        obs = z[i]
-        if steady:
-            vi = obs - a[0]
-            b = [a[j] + gain[j] * vi for j in rng]
-            a = [sum(tm[j][k] * b[k] for k in rng) for j in rng]
-            v[i], f[i] = vi, fss
-            continue
-        fi = pm[0][0]
-        if not fi > 0:
-            return None
-        vi = obs - a[0]
-        k = [pm[j][0] / fi for j in rng]
-        b = [a[j] + k[j] * vi for j in rng]
-        pu = [[pm[j][c] - k[j] * pm[0][c] for c in rng] for j in rng]
-        a = [sum(tm[j][c] * b[c] for c in rng) for j in rng]
-        tp = [[sum(tm[j][m] * pu[m][c] for m in rng) for c in rng] for j in rng]
-        pn = [[sum(tp[j][m] * tm[c][m] for m in rng) + rl[j] * rl[c] for c in rng] for j in rng]
-        v[i], f[i] = vi, fi
-        if max(abs(pn[j][c] - pm[j][c]) for j in rng for c in rng) < 1e-13:
-            steady = True
-            fss = pn[0][0]
-            gain = [pn[j][0] / fss for j in rng]
-        pm = pn
-    return np.array(v), np.array(f), np.array(a), np.array(pm)
-
-
-def _profile_loglik(z: np.ndarray, phi: np.ndarray, theta: np.ndarray):
-    out = _kalman(z, phi, theta)
-    if out is None:
-        return -np.inf, None
-    v, f, a, p = out
-    n = len(z)
-    sigma2 = float(np.sum(v * v / f) / n)
-    if not sigma2 > 0:
-        return -np.inf, None
-    ll = -0.5 * n * (math.log(2 * math.pi) + 1 + math.log(sigma2)) - 0.5 * float(np.sum(np.log(f)))
-    return ll, (sigma2, v, f, a, p)
-
-
-def _full_loglik(z, phi, theta, sigma2):
-    out = _kalman(z, phi, theta)
-    if out is None or sigma2 <= 0:
-        return -np.inf
-    v, f, _, _ = out
-    n = len(z)
-    return float(-0.5 * n * math.log(2 * math.pi) - 0.5 * np.sum(np.log(sigma2 * f))
-                 - 0.5 * np.sum(v * v / (sigma2 * f)))
-
-
-def nelder_mead(fun, x0, step=0.5, tol=1e-10, max_iter=2000):
-    """Minimise ``fun`` from ``x0`` with the Nelder-Mead simplex."""
-    n = len(x0)
-    simplex = [np.array(x0, dtype=float)]
-    for i in range(n):
-        x = np.array(x0, dtype=float)
-        x[i] += step
-        simplex.append(x)
-    values = [fun(x) for x in simplex]
-    for _ in range(max_iter):
-        order = np.argsort(values)
-        simplex = [simplex[i] for i in order]
-        values = [values[i] for i in order]
-        if abs(values[-1] - values[0]) <= tol * (abs(values[0]) + tol) and \
-                max(np.max(np.abs(s - simplex[0])) for s in simplex[1:]) < 1e-6:
-            break
-        centroid = np.mean(simplex[:-1], axis=0)
-        worst = simplex[-1]
-        xr = centroid + (centroid - worst)
-        fr = fun(xr)
-        if fr < values[0]:
-            xe = centroid + 2 * (centroid - worst)
-            fe = fun(xe)
-            simplex[-1], values[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < values[-2]:
-            simplex[-1], values[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (worst - centroid) if fr >= values[-1] else centroid + 0.5 * (xr - centroid)
-            fc = fun(xc)
-            if fc < min(fr, values[-1]):
-                simplex[-1], values[-1] = xc, fc
-            else:
-                best = simplex[0]
-                simplex = [best] + [best + 0.5 * (s - best) for s in simplex[1:]]
-                values = [values[0]] + [fun(s) for s in simplex[1:]]
-    i = int(np.argmin(values))
-    return simplex[i], values[i]
-
-
-def _hessian(fun, x, h=1e-4):
-    k = len(x)
-    hess = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            ei = np.zeros(k)
-            ej = np.zeros(k)
-            ei[i] = h
-            ej[j] = h
-            val = (fun(x + ei + ej) - fun(x + ei - ej) - fun(x - ei + ej) + fun(x - ei - ej)) / (4 * h * h)
-            hess[i, j] = hess[j, i] = val
-    return hess
-
-
-def _psi_weights(phi, theta, h):
-    psi = np.zeros(h)
-    psi[0] = 1.0
-    for j in range(1, h):
-        val = theta[j - 1] if j - 1 < len(theta) else 0.0
-        for i, ph in enumerate(phi, start=1):
-            if j - i >= 0:
-                val += ph * psi[j - i]
-        psi[j] = val
-    return psi
-
-
-def _css_residuals(z, phi, theta):
-    """Residuals of the ARMA recursion, conditioning on zero pre-sample values."""
-    p, q = len(phi), len(theta)
-    if p <= 2 and q <= 2:
-        # Unrolled form of the general recursion below, for the usual orders.
-        a1 = float(phi[0]) if p > 0 else 0.0
-        a2 = float(phi[1]) if p > 1 else 0.0
-        b1 = float(theta[0]) if q > 0 else 0.0
-        b2 = float(theta[1]) if q > 1 else 0.0
-        out = []
-        z1 = z[p - 1] if p >= 1 else 0.0
-        z2 = z[p - 2] if p >= 2 else 0.0
-        e1 = e2 = 0.0
-        for t in range(p, len(z)):
-            zt = z[t]
-            et = zt - a1 * z1 - a2 * z2 - b1 * e1 - b2 * e2
-            out.append(et)
-            z2, z1 = z1, zt
-            e2, e1 = e1, et
-        return out
-    ph = [float(c) for c in phi]
-    th = [float(c) for c in theta]
-    e = [0.0] * len(z)
-    for t in range(p, len(z)):
-        val = z[t]
-        for i in range(p):
-            val -= ph[i] * z[t - 1 - i]
-        for j in range(q):
-            if t - 1 - j >= 0:
-                val -= th[j] * e[t - 1 - j]
-        e[t] = val
-    return e[p:]
-
-
-def arima_fit(values, p: int = 2, q: int = 2, horizon: int = 7, std_errors: bool = True) -> dict:
-    """Fit ARIMA(p, 1, q) without a constant and forecast ``horizon`` steps.
-
-    Coefficients are estimated by conditional sum of squares on the
-    differenced series, kept stationary and invertible by
-    reparametrisation. The exact Gaussian likelihood, the information
-    criteria and the forecast state then come from one Kalman-filter pass
-    started at the stationary covariance. Returns coefficients, standard
-    errors, fit statistics, residual diagnostics and the forecast with its
-    variance.
-    """
-    y = np.asarray(values, dtype=float)
-    z = np.diff(y).tolist()
-    n = len(z)
-
-    def unpack(x):
-        phi = _constrain(x[:p]) if p else np.zeros(0)
-        theta = -_constrain(-x[p:]) if q else np.zeros(0)
-        return phi, theta
-
-    def objective(x):
-        e = _css_residuals(z, *unpack(x))
-        ss = sum(v * v for v in e)
-        return math.log(ss) if ss > 0 else -1e300
-
-    if len(z) < p + q + 3 or float(np.ptp(z)) == 0.0:
-        return {"converged": False, "reason": "constant"}
-    hr_phi, hr_theta = hannan_rissanen(z, p, q)
-    x0 = np.concatenate([_unconstrain(hr_phi) if p else np.zeros(0),
-                         -_unconstrain(-np.asarray(hr_theta)) if q else np.zeros(0)])
-    best_x, best_f = nelder_mead(objective, x0, step=0.2, tol=1e-8, max_iter=600)
-    converged = bool(np.isfinite(best_f))
-    phi, theta = unpack(best_x)
-    ll, state = _profile_loglik(z, phi, theta)
-    if state is None:
-        return {"converged": False}
-    sigma2, v, f, a, pcov = state
-    params = np.concatenate([phi, theta, [sigma2]])
-
-    def neg_css_loglik(par):
-        e = _css_residuals(z, par[:p], par[p:p + q])
-        s2 = par[p + q]
-        if s2 <= 0:
-            return 1e300
-        m = len(e)
-        return 0.5 * m * math.log(2 * math.pi * s2) + sum(x * x for x in e) / (2 * s2)
-
-    se = np.full(len(params), np.nan)
-    if std_errors:
-        try:
-            cov = np.linalg.inv(_hessian(neg_css_loglik, params, h=1e-4))
-            diag = np.diag(cov)
-            se = np.sqrt(np.where(diag > 0, diag, np.nan))
-        except np.linalg.LinAlgError:
-            pass
-
-    # Forecast of the differences from the filtered state, then integrate.
-    t_mat, rr = _state_space(phi, theta)
-    state_mean = a.copy()
-    z_hat = []
-    for _ in range(horizon):
-        z_hat.append(state_mean[0])
-        state_mean = t_mat @ state_mean
-    level = y[-1] + np.cumsum(z_hat)
-    psi = _psi_weights(phi, theta, horizon)
-    cum_psi = np.cumsum(psi)
-    variance = sigma2 * np.cumsum(cum_psi ** 2)
-
-    std_resid = v / np.sqrt(f * sigma2)
-    k = p + q + 1
-    resid_n = len(std_resid)
-    mean_r = float(np.mean(std_resid))
-    centred = std_resid - mean_r
-    m2 = float(np.mean(centred ** 2))
-    skew = float(np.mean(centred ** 3) / m2 ** 1.5) if m2 > 0 else float("nan")
-    kurt = float(np.mean(centred ** 4) / m2 ** 2) if m2 > 0 else float("nan")
-    jb = resid_n / 6.0 * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0)
-    r1 = float(np.sum(centred[1:] * centred[:-1]) / np.sum(centred ** 2)) if m2 > 0 else float("nan")
-    lb = resid_n * (resid_n + 2) * r1 ** 2 / (resid_n - 1)
-    third = max(1, resid_n // 3)
-    early = float(np.sum(std_resid[:third] ** 2))
-    het = float(np.sum(std_resid[-third:] ** 2) / early) if early > 0 else float("nan")
-    names = [f"ar.L{i}" for i in range(1, p + 1)] + [f"ma.L{i}" for i in range(1, q + 1)] + ["sigma2"]
-    return {
-        "converged": converged,
-        "params": dict(zip(names, params.tolist())),
-        "std_errors": dict(zip(names, se.tolist())),
-        "loglik": ll,
-        "aic": -2 * ll + 2 * k,
-        "bic": -2 * ll + k * math.log(n),
-        "hqic": -2 * ll + 2 * k * math.log(math.log(n)) if n > 2 else float("nan"),
-        "nobs": n,
-        "ljung_box_q1": lb,
-        "ljung_box_p1": math.erfc(math.sqrt(lb / 2.0)) if lb >= 0 else float("nan"),
-        "jarque_bera": jb,
-        "jarque_bera_p": math.exp(-jb / 2.0),
-        "skew": skew,
-        "kurtosis": kurt,
-        "heteroskedasticity": het,
-        "forecast": level.tolist(),
-        "forecast_var": variance.tolist(),
-    }

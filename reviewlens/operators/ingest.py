@@ -37,9 +37,9 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.repartition("run_id").dropDuplicates(["run_id", "page_no"])
 
 
-def accepted_occurrences(pages: DataFrame, max_reviews: int = 2000,
+def accepted_occurrences(pages: DataFrame, max_reviews: int | None = 2000,
                          language: str = "english") -> DataFrame:
-    """Apply each pull's stop rules, language filter and cap.
+    """Apply each pull's stop rules, language filter and cap (None: no cap).
 
     Returns one row per delivered review element: ``run_id, appid, page_no,
     position, recommendationid`` and the element itself as ``review``.
@@ -65,6 +65,8 @@ def accepted_occurrences(pages: DataFrame, max_reviews: int = 2000,
     # run_id, so this window only sorts each pull's page rows in place.
     before = (Window.partitionBy("run_id").orderBy("page_no")
               .rowsBetween(Window.unboundedPreceding, -1))
+    if max_reviews is None:
+        max_reviews = (1 << 63) - 1
     capped = (per_page.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
               .filter(F.col("_offset") < max_reviews))
     exploded = capped.select("run_id", "appid", "page_no", "_offset",

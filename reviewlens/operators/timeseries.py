@@ -17,7 +17,6 @@ from reviewlens.functions.columns import signed_sentiment, utc_day
 from reviewlens.operators.reviews import DAY_SQL, SIGNED_SQL, with_scores
 
 VOLUME, SENTIMENT = "volume", "sentiment"
-Z95 = 1.959963984540054
 
 
 def daily_series(reviews: DataFrame, scores: DataFrame) -> DataFrame:
@@ -114,90 +113,6 @@ def stationarity_test(series: DataFrame) -> DataFrame:
             .groupBy("appid", "metric").applyInPandas(test, STATIONARITY_SCHEMA))
 
 
-FIT_SCHEMA = ("appid bigint, metric string, status string, statistic string, step int, "
-              "value double, value2 double")
-
-
-def _arima_rows(order, horizon, min_days, std_errors=True):
-    p, _, q = order
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        from reviewlens.functions.series_stats import arima_fit
-        pdf = pdf.sort_values("day")
-        appid, metric = pdf["appid"].iloc[0], pdf["metric"].iloc[0]
-        values = pdf["value"].to_numpy()
-        rows = []
-        if len(values) < min_days:
-            rows.append((appid, metric, "skipped", None, None, None, None))
-            return pd.DataFrame(rows, columns=FIT_COLUMNS)
-        try:
-            res = arima_fit(values, p=p, q=q, horizon=horizon, std_errors=std_errors)
-        except (ValueError, ArithmeticError, IndexError):
-            res = {"converged": False}
-        if not res.get("converged"):
-            rows.append((appid, metric, "not_converged", None, None, None, None))
-            return pd.DataFrame(rows, columns=FIT_COLUMNS)
-        for name, val in res["params"].items():
-            rows.append((appid, metric, "ok", name, None, val, res["std_errors"][name]))
-        for name in ("loglik", "aic", "bic", "hqic", "nobs", "ljung_box_q1", "ljung_box_p1",
-                     "jarque_bera", "jarque_bera_p", "skew", "kurtosis", "heteroskedasticity"):
-            rows.append((appid, metric, "ok", name, None, float(res[name]), None))
-        for h, (mean, var) in enumerate(zip(res["forecast"], res["forecast_var"]), start=1):
-            rows.append((appid, metric, "ok", "forecast", h, mean, var))
-        return pd.DataFrame(rows, columns=FIT_COLUMNS)
-
-    return fit
-
-
-FIT_COLUMNS = ["appid", "metric", "status", "statistic", "step", "value", "value2"]
-
-
-def arima_fits(series: DataFrame, order=(2, 1, 2), horizon: int = 7, min_days: int = 21,
-               std_errors: bool = True) -> DataFrame:
-    """One grouped fit per series; long-form rows of statistics and forecasts."""
-    return (spread_series(series.select("appid", "metric", "day", "value"))
-            .groupBy("appid", "metric")
-            .applyInPandas(_arima_rows(order, horizon, min_days, std_errors), FIT_SCHEMA))
-
-
-def arima_forecast(series: DataFrame, fits: DataFrame | None = None, order=(2, 1, 2),
-                   horizon: int = 7) -> DataFrame:
-    """Seven-day forecasts with 95% intervals; volume is mapped back by expm1.
-
-    Only the volume interval is clipped at zero; the point forecast is not.
-    """
-    fits = fits if fits is not None else arima_fits(series, order, horizon, std_errors=False)
-    last = series.groupBy("appid", "metric").agg(F.max("day").alias("_last"))
-    f = (fits.filter(F.col("statistic") == "forecast")
-         .join(last, ["appid", "metric"])
-         .select("appid", "metric", F.date_add("_last", F.col("step")).alias("day"),
-                 F.col("value").alias("_m"), F.sqrt("value2").alias("_se")))
-    lo, hi = F.col("_m") - F.lit(Z95) * F.col("_se"), F.col("_m") + F.lit(Z95) * F.col("_se")
-    vol = F.col("metric") == VOLUME
-    return f.select(
-        "appid", "metric", "day",
-        F.when(vol, F.expm1("_m")).otherwise(F.col("_m")).alias("forecast"),
-        F.when(vol, F.greatest(F.expm1(lo), F.lit(0.0))).otherwise(lo).alias("lower"),
-        F.when(vol, F.greatest(F.expm1(hi), F.lit(0.0))).otherwise(hi).alias("upper"))
-
-
-def arima_summary(series: DataFrame, fits: DataFrame | None = None, order=(2, 1, 2)) -> DataFrame:
-    """The fit of every series as (statistic, value) rows; coefficients also give '<name>.se' rows.
-
-    The fits are read three times below, so they are checkpointed once.
-    """
-    fits = (fits if fits is not None else arima_fits(series, order)).checkpoint()
-    stats = fits.filter(F.col("statistic").isNotNull() & (F.col("statistic") != "forecast"))
-    values = stats.select("appid", "metric", "status", "statistic", "value")
-    ses = (stats.filter(F.col("value2").isNotNull())
-           .select("appid", "metric", "status", F.concat("statistic", F.lit(".se")).alias("statistic"),
-                   F.col("value2").alias("value")))
-    failed = fits.filter(F.col("statistic").isNull()).select(
-        "appid", "metric", "status", F.lit(None).cast("string").alias("statistic"),
-        F.lit(None).cast("double").alias("value"))
-    return values.unionByName(ses).unionByName(failed)
-
-
 DAILY_SERIES_SQL = f"""
 WITH d AS (
   SELECT r.appid, {DAY_SQL} AS day, count(*) AS review_count, avg({SIGNED_SQL}) AS avg_sentiment
@@ -234,3 +149,30 @@ SELECT t.appid, t.metric, t.day, t.value AS observed, t.trend, se.seasonal,
        t.value - t.trend - se.seasonal AS resid
 FROM t LEFT JOIN se ON t.appid = se.appid AND t.metric = se.metric AND t.phase = se.phase
 """
+
+
+def weekly_pattern_forecast(series: DataFrame, decomposition: DataFrame, horizon: int = 7,
+                            min_days: int = 21) -> DataFrame:
+    """Each series' next days from its latest trend and weekly pattern, with a 95% band from past residuals.
+
+    Series of fewer than ``min_days`` days get their rows with NULL values.
+    Volume is mapped back from the log scale, and its band stops at zero.
+    """
+    keys = ["appid", "metric"]
+    ends = series.groupBy(*keys).agg(F.max("day").alias("_last"), F.count("*").alias("_days"))
+    fit = decomposition.groupBy(*keys).agg(
+        F.max_by("trend", F.when(F.col("trend").isNotNull(), F.col("day"))).alias("_level"),
+        F.sqrt(F.avg(F.col("resid") * F.col("resid"))).alias("_spread"))
+    pattern = decomposition.groupBy(*keys, F.weekday("day").alias("_weekday")).agg(F.max("seasonal").alias("_seasonal"))
+    ahead = (ends.join(fit, keys, "left").withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+             .withColumn("day", F.date_add("_last", F.col("_step"))).withColumn("_weekday", F.weekday("day"))
+             .join(pattern, [*keys, "_weekday"], "left"))
+    middle = F.when(F.col("_days") >= min_days, F.col("_level") + F.col("_seasonal"))
+    volume = F.col("metric") == VOLUME
+
+    def bound(value):
+        return F.when(volume & value.isNotNull(), F.greatest(F.expm1(value), F.lit(0.0))).otherwise(value)
+
+    return ahead.select(*keys, "day", F.when(volume, F.expm1(middle)).otherwise(middle).alias("forecast"),
+                        bound(middle - 1.96 * F.col("_spread")).alias("lower"),
+                        bound(middle + 1.96 * F.col("_spread")).alias("upper"))

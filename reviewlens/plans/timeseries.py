@@ -1,4 +1,4 @@
-"""Time-series jobs: every game's daily series, spikes, tests, decomposition and forecasts."""
+"""Time-series jobs: every game's daily series, spikes, tests, and decomposition."""
 
 from __future__ import annotations
 
@@ -40,40 +40,24 @@ def stationarity_test(spark: SparkSession, location: str) -> DataFrame:
     return ops.stationarity_test(_series(spark, location))
 
 
-def arima_forecast(spark: SparkSession, location: str) -> DataFrame:
-    ship_package(spark)
-    return ops.arima_forecast(_series(spark, location))
-
-
-def arima_summary(spark: SparkSession, location: str) -> DataFrame:
-    ship_package(spark)
-    return ops.arima_summary(_series(spark, location))
+def weekly_pattern_forecast(spark: SparkSession, location: str, horizon: int = 7) -> DataFrame:
+    series = _series(spark, location)
+    return ops.weekly_pattern_forecast(series, ops.seasonal_decomposition(series), horizon)
 
 
 def time_series_analysis(spark: SparkSession, location: str) -> DataFrame:
-    """All series steps in one job, as one row per game and metric.
+    """All series steps in one job: one row per game, metric and day.
 
-    The series are computed once and checkpointed; spike days, the unit-root
-    test, the decomposition's weekly amplitude and the 7-day forecast are
-    then joined into one table.
+    Every day has its value, the parts of the weekly decomposition (NULL for
+    series too short for one), the day's rank if it is one of the game's
+    busiest, and the result of the series' unit-root test.
     """
     ship_package(spark)
     daily = _daily(spark, location).checkpoint()
     series = ops.prepare_series(daily).checkpoint()
-    spikes = (ops.spike_days(daily).groupBy("appid")
-              .agg(F.sort_array(F.collect_list(F.struct("rank", "day", "review_count"))).alias("spike_days")))
-    adf = ops.stationarity_test(series)
-    decomposition = ops.seasonal_decomposition(series)
-    amplitude = decomposition.groupBy("appid", "metric").agg(
-        (F.max("seasonal") - F.min("seasonal")).alias("seasonal_amplitude"))
-    forecast = (ops.arima_forecast(series).groupBy("appid", "metric")
-                .agg(F.sort_array(F.collect_list(F.struct("day", "forecast", "lower", "upper")))
-                     .alias("forecast")))
-    lengths = series.groupBy("appid", "metric").agg(F.count(F.lit(1)).alias("days"),
-                                                    F.min("day").alias("first_day"),
-                                                    F.max("day").alias("last_day"))
-    return (lengths.join(spikes, "appid", "left")
-            .join(adf.select("appid", "metric", "adf_stat", "p_value", "is_stationary",
-                             F.col("status").alias("adf_status")), ["appid", "metric"], "left")
-            .join(amplitude, ["appid", "metric"], "left")
-            .join(forecast, ["appid", "metric"], "left"))
+    spikes = ops.spike_days(daily).select("appid", "day", F.col("rank").alias("spike_rank"))
+    adf = ops.stationarity_test(series).select("appid", "metric", "adf_stat", "p_value", "is_stationary",
+                                               F.col("status").alias("adf_status"))
+    parts = ops.seasonal_decomposition(series).select("appid", "metric", "day", "trend", "seasonal", "resid")
+    return (series.join(parts, ["appid", "metric", "day"], "left")
+            .join(spikes, ["appid", "day"], "left").join(adf, ["appid", "metric"], "left"))

@@ -4,9 +4,8 @@ import datetime as dt
 import math
 
 import numpy as np
-import pytest
 
-from reviewlens.functions.series_stats import adf_test, arima_fit, mackinnon_p
+from reviewlens.functions.series_stats import adf_test, mackinnon_p
 from reviewlens.operators import timeseries
 
 
@@ -29,23 +28,6 @@ def test_adf_skips_short_or_constant_series():
     assert adf_test(np.ones(60))["status"] == "skipped"
 
 
-def test_arima_recovers_planted_coefficients_and_widens_intervals():
-    rng = np.random.default_rng(1)
-    n = 3000
-    e = rng.normal(size=n)
-    z = np.zeros(n)
-    for t in range(2, n):
-        z[t] = 0.5 * z[t - 1] - 0.3 * z[t - 2] + e[t] + 0.4 * e[t - 1]
-    fit = arima_fit(np.cumsum(z), p=2, q=1)
-    assert fit["converged"]
-    assert abs(fit["params"]["ar.L1"] - 0.5) < 0.08
-    assert abs(fit["params"]["ar.L2"] + 0.3) < 0.08
-    assert abs(fit["params"]["ma.L1"] - 0.4) < 0.08
-    assert abs(fit["params"]["sigma2"] - 1.0) < 0.08
-    var = fit["forecast_var"]
-    assert all(b > a for a, b in zip(var, var[1:]))
-
-
 def test_decomposition_adds_up_and_seasonal_sums_to_zero(spark):
     start = dt.date(2024, 1, 1)
     rows = [(1, "volume", start + dt.timedelta(days=i), math.sin(i * 2 * math.pi / 7) + 0.01 * i)
@@ -61,20 +43,14 @@ def test_decomposition_adds_up_and_seasonal_sums_to_zero(spark):
     assert sum(1 for r in out if r.trend is None) == 6
 
 
-@pytest.mark.parametrize("days,expected", [(20, "skipped"), (60, "ok")])
-def test_arima_jobs_skip_short_series(spark, days, expected):
-    rng = np.random.default_rng(days)
+def test_forecast_repeats_a_steady_week_and_leaves_short_series_empty(spark):
     start = dt.date(2024, 1, 1)
-    rows = [(1, "volume", start + dt.timedelta(days=i), float(v))
-            for i, v in enumerate(np.log1p(rng.poisson(20, size=days)))]
+    rows = [(1, "sentiment", start + dt.timedelta(days=i), float(i % 7)) for i in range(28)]
+    rows += [(2, "volume", start + dt.timedelta(days=i), 1.0) for i in range(20)]
     series = spark.createDataFrame(rows, "appid long, metric string, day date, value double")
-    from reviewlens.session import ship_package
-    ship_package(spark)
-    fits = timeseries.arima_fits(series).collect()
-    assert {r.status for r in fits} == {expected}
-    if expected == "ok":
-        fc = timeseries.arima_forecast(series).orderBy("day").collect()
-        assert len(fc) == 7 and all(r.lower >= 0 and r.lower <= r.upper for r in fc)
+    out = timeseries.weekly_pattern_forecast(series, timeseries.seasonal_decomposition(series)).orderBy("appid", "day").collect()
+    assert [round(r.forecast, 9) for r in out if r.appid == 1] == [0, 1, 2, 3, 4, 5, 6]
+    assert [(r.forecast, r.lower, r.upper) for r in out if r.appid == 2] == [(None, None, None)] * 7
 
 
 def test_time_series_job_covers_every_series(spark, data_root):
@@ -83,10 +59,9 @@ def test_time_series_job_covers_every_series(spark, data_root):
     from reviewlens.plans import timeseries as jobs
     store = os.path.join(data_root, "sf0.001")
     out = jobs.time_series_analysis(spark, store).collect()
-    daily = jobs.daily_series(spark, store)
-    games = {r.appid for r in daily.select("appid").distinct().collect()}
-    assert {(r.appid, r.metric) for r in out} == {(g, m) for g in games for m in ("volume", "sentiment")}
-    for r in out:
-        assert r.days >= 1 and len(r.spike_days) == min(5, r.days)
-        if r.forecast:
-            assert len(r.forecast) == 7
+    daily = jobs.daily_series(spark, store).collect()
+    assert sorted((r.appid, r.day, r.metric) for r in out) == sorted(
+        (r.appid, r.day, m) for r in daily for m in ("volume", "sentiment"))
+    games = {r.appid for r in daily}
+    assert {r.appid for r in out if r.spike_rank == 1} == games
+    assert any(r.seasonal is not None for r in out)
