@@ -1,10 +1,10 @@
-"""Daily series per game: calendar, spikes, the two modelled series, decomposition and fits.
+"""Daily series per game: calendar, spikes, the two modelled series, decomposition and forecast.
 
 Reviews are aggregated to one row per game and day before anything else,
 so a game's series has one row per calendar day however many reviews it
-has; every window below runs over those short series. The unit-root test
-and ARIMA fits are grouped ``applyInPandas`` calls, one series per group,
-with all series of all games fitted in parallel.
+has; every window below runs over those short series. Unit-root tests are
+grouped ``applyInPandas`` calls, one series per group, and run in parallel
+for all games.
 """
 
 from __future__ import annotations

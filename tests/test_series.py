@@ -1,4 +1,4 @@
-"""Statistical checks of the unit-root test, the ARIMA fit and the decomposition."""
+"""Statistical checks of the unit-root test, the decomposition and the forecast."""
 
 import datetime as dt
 import math
