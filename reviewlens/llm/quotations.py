@@ -85,14 +85,17 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
 
 def _roots(answered: DataFrame) -> DataFrame:
-    """(thread, position, reply_to, root, level): each pass doubles the distance that every message looks back."""
-    links = answered.withColumns({"root": F.col("reply_to"), "level": F.lit(1)})
+    """(thread, position, reply_to, root, level) of every answer.
+
+    Each pass doubles the distance that messages look back; those that have
+    reached the first message of their exchange take no part in later passes.
+    """
+    links = answered.withColumns({"root": F.col("reply_to"), "level": F.lit(1), "_open": F.lit(True)})
     while True:
         above = links.select("thread", F.col("position").alias("root"), F.col("root").alias("_above"), F.col("level").alias("_more"))
-        joined = links.join(above, ["thread", "root"], "left")
-        links = stored(joined.select("thread", "position", "reply_to", F.coalesce("_above", "root").alias("root"),
-                                     (F.col("level") + F.coalesce("_more", F.lit(0))).alias("level"),
-                                     F.col("_above").isNotNull().alias("_moved")), "reply-roots")
-        if links.where("_moved").isEmpty():
-            return links.drop("_moved")
-        links = links.drop("_moved")
+        moved = links.where("_open").join(above, ["thread", "root"], "left").select(
+            "thread", "position", "reply_to", F.coalesce("_above", "root").alias("root"),
+            (F.col("level") + F.coalesce("_more", F.lit(0))).alias("level"), F.col("_above").isNotNull().alias("_open"))
+        links = stored(moved.union(links.where("not _open")), "reply-roots")
+        if links.where("_open").isEmpty():
+            return links.drop("_open")
