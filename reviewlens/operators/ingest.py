@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from reviewlens.functions.columns import bool_to_flag, utc_text
 from reviewlens.schemas import REVIEWS
@@ -143,12 +142,17 @@ def normalized_page_reviews(occurrences: DataFrame) -> DataFrame:
 REVIEW_COLUMNS = tuple(f.name for f in REVIEWS.fields)
 
 
+def first_arrivals(rows: DataFrame, *within: str) -> DataFrame:
+    """The earliest row of each review id by arrival order (per value of ``within``, if given)."""
+    keys = [*within, "recommendation_id"]
+    rest = [*ARRIVAL, *[c for c in rows.columns if c not in keys and c not in ARRIVAL]]
+    return (rows.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_first"))
+            .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rest]))
+
+
 def new_reviews(stored: DataFrame, normalized: DataFrame) -> DataFrame:
     """First arrival of each id that is not stored yet (insert-or-ignore)."""
-    payload = [c for c in REVIEW_COLUMNS if c != "recommendation_id"]
-    first = (normalized.groupBy("recommendation_id")
-             .agg(F.min(F.struct(*ARRIVAL, *payload)).alias("_first"))
-             .select("recommendation_id", *[F.col(f"_first.{c}").alias(c) for c in payload]))
+    first = first_arrivals(normalized.select(*ARRIVAL, *REVIEW_COLUMNS)).select(*REVIEW_COLUMNS)
     return first.join(stored.select("recommendation_id"), "recommendation_id", "left_anti")
 
 
@@ -166,9 +170,14 @@ def latest_author_counts(normalized: DataFrame) -> DataFrame:
                     F.col("_l.num_reviews").alias("num_reviews")))
 
 
-def upsert_reviewers(reviewers: DataFrame, latest: DataFrame, now: str) -> DataFrame:
-    """Stored authors with their latest counts; new authors first seen ``now``."""
-    seen = latest.select("steamid", F.lit(True).alias("_seen"),
+def upsert_reviewers(reviewers: DataFrame, latest: DataFrame, now: str | None = None) -> DataFrame:
+    """Stored authors with their latest counts.
+
+    New authors are first seen ``now``, or at the ``first_seen_at`` that
+    ``latest`` gives them.
+    """
+    first_seen = F.col("first_seen_at") if now is None else F.lit(now)
+    seen = latest.select("steamid", F.lit(True).alias("_seen"), first_seen.alias("_first_seen"),
                          F.col("num_games_owned").alias("_games"), F.col("num_reviews").alias("_reviews"))
     stored = reviewers.withColumn("_stored", F.lit(True))
     j = stored.join(seen, "steamid", "full_outer")
@@ -177,7 +186,7 @@ def upsert_reviewers(reviewers: DataFrame, latest: DataFrame, now: str) -> DataF
         "steamid",
         F.when(was_seen, F.col("_games")).otherwise(F.col("num_games_owned")).alias("num_games_owned"),
         F.when(was_seen, F.col("_reviews")).otherwise(F.col("num_reviews")).alias("num_reviews"),
-        F.when(F.col("_stored").isNull(), F.lit(now)).otherwise(F.col("first_seen_at"))
+        F.when(F.col("_stored").isNull(), F.col("_first_seen")).otherwise(F.col("first_seen_at"))
         .alias("first_seen_at"),
     )
 
@@ -187,18 +196,21 @@ def refresh_reviewers(reviewers: DataFrame, normalized: DataFrame, now: str) ->
     return upsert_reviewers(reviewers, latest_author_counts(normalized), now)
 
 
-_DETAILS_BODY = MapType(StringType(), StructType([
-    StructField("data", StructType([StructField("name", StringType())]))]))
-
-
 def detail_names(details: DataFrame) -> DataFrame:
-    """Each game's name from its latest details response that has one."""
-    parsed = details.select(
-        "appid", "fetched_at",
-        F.try_element_at(F.from_json("body", _DETAILS_BODY), F.col("appid").cast("string"))
-        .alias("_entry"))
-    named = (parsed.select("appid", "fetched_at", F.col("_entry.data.name").alias("name"))
-             .filter(F.col("name").isNotNull() & (F.col("name") != "")))
+    """Each game's name from its latest details response that has one.
+
+    Only a non-empty JSON string in a valid body is a name. The body is parsed
+    as the single element of an array, so that text after the JSON value makes
+    it invalid.
+    """
+    body = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("\n]")))
+    path = F.concat(F.lit("$[0]['"), F.col("appid").cast("string"), F.lit("'].data.name"))
+    named = (details.select("appid", "fetched_at", body.alias("_body"), path.alias("_path"))
+             .filter(F.try_variant_get("_body", "$[1]", "variant").isNull())
+             .withColumn("_name", F.try_variant_get("_body", F.col("_path"), "variant"))
+             .filter(F.schema_of_variant("_name") == "STRING")
+             .select("appid", "fetched_at", F.try_variant_get("_name", "$", "string").alias("name"))
+             .filter(F.col("name") != ""))
     return (named.groupBy("appid")
             .agg(F.max(F.struct("fetched_at", "name")).alias("_latest"))
             .select("appid", F.col("_latest.name").alias("name")))

@@ -9,6 +9,8 @@ that Catalyst pushes into the Parquet scan.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, Window
@@ -212,18 +214,25 @@ def report_builders(reviews: DataFrame, reviewers: DataFrame, scores: DataFrame,
     return builders
 
 
+class ReportRun(NamedTuple):
+    """What a run of the reports gave: statuses, each report's rows, and error messages by report."""
+
+    status: DataFrame  # report, status, rows
+    results: dict[str, DataFrame]
+    errors: dict[str, str]
+
+
 def run_reports(reviews: DataFrame, reviewers: DataFrame, scores: DataFrame,
                 appid: int | None = None, pivot_date=None,
-                names=REPORTS) -> tuple[DataFrame, dict]:
+                names=REPORTS) -> ReportRun:
     """Run the named reports, isolating failures.
 
-    Returns a status table ``(report, status, rows)`` and the reports'
-    results by name. A failing report is 'failed' and the rest still run;
-    pivot_comparison is 'skipped' without a pivot date.
+    A failing report is 'failed' and the rest still run; pivot_comparison is
+    'skipped' without a pivot date.
     """
     spark = reviews.sparkSession
     builders = report_builders(reviews, reviewers, scores, appid, pivot_date)
-    status, results = [], {}
+    status, results, errors = [], {}, {}
     for name in names:
         try:
             frame = builders[name]()
@@ -233,10 +242,11 @@ def run_reports(reviews: DataFrame, reviewers: DataFrame, scores: DataFrame,
             rows = frame.count()
             results[name] = frame
             status.append((name, "ok", rows))
-        except Exception:
+        except Exception as failure:  # one broken report must not cost the others
+            errors[name] = str(failure)
             status.append((name, "failed", None))
     table = spark.createDataFrame(status, "report string, status string, rows bigint")
-    return table, results
+    return ReportRun(table, results, errors)
 
 
 _P = DEFAULT_PIVOT_DATE

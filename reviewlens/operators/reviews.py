@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import signed_sentiment, utc_day
@@ -32,15 +32,18 @@ def scored_reviews(reviews: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def unscored_reviews(reviews: DataFrame, scores: DataFrame) -> DataFrame:
-    """Reviews with no score row and some text beyond ASCII spaces.
+def has_text() -> Column:
+    """Some text beyond ASCII spaces.
 
     Only U+0020 counts as blank, so text of tabs, newlines or ideographic
-    spaces is still sent to the scorer. A score row with a NULL label counts
-    as scored.
+    spaces is still sent to the scorer.
     """
-    has_text = F.col("review_text").isNotNull() & (F.length(F.btrim("review_text", F.lit(" "))) > 0)
-    return (reviews.filter(has_text)
+    return F.col("review_text").isNotNull() & (F.length(F.btrim("review_text", F.lit(" "))) > 0)
+
+
+def unscored_reviews(reviews: DataFrame, scores: DataFrame) -> DataFrame:
+    """Reviews with text and no score row; a score row with a NULL label counts as scored."""
+    return (reviews.filter(has_text())
             .join(scores.select("recommendation_id"), "recommendation_id", "left_anti")
             .select("recommendation_id", "review_text"))
 

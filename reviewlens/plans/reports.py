@@ -69,17 +69,22 @@ def busiest_game(reviews: DataFrame) -> int | None:
     return row[0]["appid"] if row else None
 
 
-def run_reports(spark: SparkSession, location: str, appid: int | None = None,
-                pivot_date: str | None = ops.DEFAULT_PIVOT_DATE) -> DataFrame:
-    """Run the eight reports for one game and return their status table.
+def report_run(spark: SparkSession, location: str, appid: int | None = None,
+               pivot_date: str | None = ops.DEFAULT_PIVOT_DATE) -> ops.ReportRun:
+    """Run the eight reports for one game: their statuses, rows and error messages.
 
     Without an ``appid`` the game with the most reviews is reported.
     """
     s = open_store(spark, location)
     if appid is None:
         appid = busiest_game(s.reviews)
-    status, _ = ops.run_reports(s.reviews, s.reviewers, s.review_scores, appid, pivot_date)
-    return status
+    return ops.run_reports(s.reviews, s.reviewers, s.review_scores, appid, pivot_date)
+
+
+def run_reports(spark: SparkSession, location: str, appid: int | None = None,
+                pivot_date: str | None = ops.DEFAULT_PIVOT_DATE) -> DataFrame:
+    """The status table of ``report_run``."""
+    return report_run(spark, location, appid, pivot_date).status
 
 
 def sentiment_drift_weekly(spark: SparkSession, location: str) -> DataFrame:

@@ -98,6 +98,15 @@ REVIEW_PAGE = StructType([
     StructField("reviews", ArrayType(PAGE_REVIEW)),
 ])
 
+# Reviews and authors that arrived as a stream, per group of pulls.
+_ARRIVAL = _struct("run_id bigint, page_no int, position int")
+_PULL_GROUP = _struct("pull_group bigint")
+STREAMED_REVIEWS = StructType([
+    *REVIEWS.fields, *_ARRIVAL.fields,
+    *[f for f in REVIEW_SCORES.fields if f.name != "recommendation_id"], *_PULL_GROUP.fields])
+STREAMED_AUTHORS = StructType([*REVIEWERS.fields, *_ARRIVAL.fields, *_PULL_GROUP.fields])
+LANDED_PAGES = StructType([*REVIEW_PAGE.fields, *_struct("landed_at string, pull_group bigint, epoch string").fields])
+
 # Seventeen model features, in the order the models see them.
 MODEL_FEATURES = (
     "review_length",

@@ -3,6 +3,11 @@
 A store is a folder holding one Parquet dataset per table, named
 ``<table>.parquet``. Reads are lazy: Catalyst prunes columns and pushes
 filters (for example one game's ``appid``) down to the Parquet scan.
+
+Reviews that arrive as a stream are kept apart from the stored tables, in
+``streamed_reviews`` and ``streamed_authors``, because a page that lands late
+can still withdraw them. ``Store.table`` combines both, so every reader sees
+the streamed rows; ``Store.stored`` gives the stored rows alone.
 """
 
 from __future__ import annotations
@@ -13,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.schemas import STORED_SCHEMAS
+from reviewlens.operators import ingest
+from reviewlens.schemas import STORED_SCHEMAS, STREAMED_AUTHORS, STREAMED_REVIEWS
 from reviewlens.session import configure
 
 STORED_TABLES = ("games", "reviewers", "reviews", "review_scores")
@@ -24,6 +30,19 @@ def table_path(location: str, table: str) -> str:
     return os.path.join(location, f"{table}.parquet")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, the path as a JVM object, and the JVM."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf), p, jvm
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = file_system(spark, path)
+    return bool(fs.exists(p))
+
+
 def scan_table(spark: SparkSession, location: str, table: str,
                appid: int | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Read one stored table, whole or for one game, from a file store or a database.
@@ -52,13 +71,53 @@ def scan_table(spark: SparkSession, location: str, table: str,
 
 @dataclass
 class Store:
-    """Lazy handles on the tables of one store."""
+    """Lazy handles on the tables of one store.
+
+    ``fmt`` and ``options`` say where the stored tables are, as in
+    ``scan_table``; streamed rows are looked for in Parquet stores only.
+    """
 
     spark: SparkSession
     location: str
+    fmt: str = "parquet"
+    options: dict | None = None
+
+    def stored(self, name: str) -> DataFrame:
+        return scan_table(self.spark, self.location, name, fmt=self.fmt, options=self.options)
+
+    def _streamed(self, name: str, schema, key: str) -> DataFrame | None:
+        path = table_path(self.location, name)
+        if self.fmt != "parquet" or not path_exists(self.spark, path):
+            return None
+        # A row without a key only marks a group of pulls that holds nothing.
+        return self.spark.read.schema(schema).parquet(path).filter(F.col(key).isNotNull())
+
+    def streamed_occurrences(self) -> DataFrame | None:
+        """Streamed reviews per group of pulls, with their sentiment; None without a stream."""
+        return self._streamed("streamed_reviews", STREAMED_REVIEWS, "recommendation_id")
+
+    def streamed_authors(self) -> DataFrame | None:
+        """Latest author counts per group of pulls; None without a stream."""
+        return self._streamed("streamed_authors", STREAMED_AUTHORS, "steamid")
 
     def table(self, name: str) -> DataFrame:
-        return scan_table(self.spark, self.location, name)
+        """The current rows of a table: the stored ones and those streamed since."""
+        stored = self.stored(name)
+        if name in ("reviews", "review_scores"):
+            streamed = self.streamed_occurrences()
+            if streamed is None:
+                return stored
+            first = ingest.first_arrivals(streamed)
+            if name == "review_scores":
+                first = first.filter(F.col("scored_at").isNotNull())
+            return stored.unionByName(first.select(*stored.columns))
+        if name == "reviewers":
+            authors = self.streamed_authors()
+            if authors is not None:
+                first_seen = authors.groupBy("steamid").agg(F.min("first_seen_at").alias("first_seen_at"))
+                latest = ingest.latest_author_counts(authors).join(first_seen, "steamid")
+                return ingest.upsert_reviewers(stored, latest)
+        return stored
 
     @property
     def games(self) -> DataFrame:
@@ -85,7 +144,8 @@ class Store:
         return self.table("game_details")
 
 
-def open_store(spark: SparkSession, location: str) -> Store:
+def open_store(spark: SparkSession, location: str, fmt: str = "parquet",
+               options: dict | None = None) -> Store:
     """A store's tables in a session set up for the jobs (UTC, adaptive execution)."""
     configure(spark)
-    return Store(spark, location)
+    return Store(spark, location, fmt, options)

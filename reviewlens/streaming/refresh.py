@@ -7,63 +7,54 @@ left off.
 
 Pages of one pull can land in any order, late, or twice, and a page that
 lands late can end its pull early and so withdraw reviews taken from later
-pages. Each micro-batch therefore:
-
-1. lands its pages under ``landed_pages/epoch=<id>`` (overwritten when an
-   epoch is replayed, so replays change nothing);
-2. recomputes the accepted occurrences of the pulls it touched from all of
-   their landed pages, replacing only those pulls' partitions of the
-   ``page_occurrences`` table (dynamic partition overwrite);
-3. re-derives the first arrival of every review id those pulls contain or
-   contained, against the reviews stored before the stream started, and
-   replaces those ids in ``streamed_reviews``;
-4. scores the streamed reviews that have text and no score row yet;
-5. records the latest counts of every author it has seen, the games it
-   added, and the per-day counts of streamed reviews.
-
-The stored tables are never rewritten: the current reviews, reviewers and
-games are the stored rows combined with these small state tables, so the
-work of a micro-batch grows with what was streamed, not with the store.
-
-The state lives in the store's tables, not in Spark's state store, so it
-survives restarts and is shared with batch readers.
+pages. Streamed rows are therefore kept by groups of consecutive pulls. A
+micro-batch
+
+1. lands its pages under ``landed_pages``, by group and epoch;
+2. recomputes the groups it touched from all of their landed pages;
+3. replaces those groups in ``streamed_reviews`` (each with its sentiment)
+   and ``streamed_authors``, and appends games seen for the first time.
+
+Every write replaces whole partitions with rows that depend only on the
+landed pages and the stored tables, so a crash between any two writes is
+mended by the replay of the epoch. Groups without new pages are neither read
+nor written: the cost of a batch follows its own pulls, not what was streamed
+before. ``Store`` picks the first arrival of each review over all groups when
+it reads a table, so reports and batch ingests see the streamed rows.
 """
 
 from __future__ import annotations
 
-import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from reviewlens.functions.columns import utc_day
 from reviewlens.operators import ingest as ops
-from reviewlens.operators import reviews as base
 from reviewlens.operators import sentiment
-from reviewlens.schemas import REVIEW_PAGE
+from reviewlens.operators.reviews import has_text
+from reviewlens.plans.refresh import append_new_games, score_unscored
+from reviewlens.schemas import LANDED_PAGES, REVIEW_PAGE, REVIEWS, STREAMED_AUTHORS, STREAMED_REVIEWS
 from reviewlens.session import configure
-from reviewlens.sources.store import path_exists, replace_table
 from reviewlens.sources.tables import Store, table_path
 
-LANDED = "landed_pages"
-OCCURRENCES = "page_occurrences"
-STREAMED = "streamed_reviews"
-DAILY = "streamed_daily_counts"
+#: Pulls with consecutive ids that share a partition: at most about 200,000 capped reviews.
+PULLS_PER_GROUP = 100
+GROUP = "pull_group"
+SCORE = ("sentiment_label", "sentiment_score", "scored_at")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def with_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(GROUP, F.expr(f"run_id div {PULLS_PER_GROUP}"))
 
 
 class StreamingRefresh:
-    """Ingest and score pages from ``landing`` into the store at ``location``."""
+    """Ingest and score pages from a landing folder into the store at ``location``."""
 
     def __init__(self, spark: SparkSession, location: str, now: str, load_classifier=None,
-                 max_reviews: int = 2000, language: str = "english"):
+                 max_reviews: int | None = 2000, language: str = "english"):
         self.spark = configure(spark)
         self.location = location
         self.store = Store(spark, location)
@@ -71,94 +62,95 @@ class StreamingRefresh:
         self.load_classifier = load_classifier
         self.max_reviews = max_reviews
         self.language = language
-        self.state = table_path(location, "stream_state")
-        self._occ_schema = None
-
-    def _path(self, name: str) -> str:
-        return table_path(self.state, name)
-
-    def landed(self) -> DataFrame:
-        schema = StructType(REVIEW_PAGE.fields + [StructField("epoch", LongType())])
-        return _read_or_empty(self.spark, self._path(LANDED), schema).drop("epoch")
-
-    def occurrences(self) -> DataFrame:
-        schema = self._occurrence_schema()
-        return _read_or_empty(self.spark, self._path(OCCURRENCES), schema)
-
-    def _occurrence_schema(self):
-        if self._occ_schema is None:
-            empty = self.spark.createDataFrame([], REVIEW_PAGE)
-            self._occ_schema = ops.normalized_page_reviews(
-                ops.accepted_occurrences(empty, self.max_reviews, self.language)).schema
-        return self._occ_schema
+        self.source = "0"
 
     def streamed_reviews(self) -> DataFrame:
-        return _read_or_empty(self.spark, self._path(STREAMED), self.store.reviews.schema)
-
-    def reviews(self) -> DataFrame:
-        """The stored reviews plus every streamed review: the store's current reviews table."""
-        return self.store.reviews.unionByName(self.streamed_reviews())
-
-    def new_games(self) -> DataFrame:
-        return _read_or_empty(self.spark, self._path("new_games"), self.store.games.schema)
-
-    def author_counts(self) -> DataFrame:
-        return _read_or_empty(self.spark, self._path("author_counts"),
-                              "steamid string, num_games_owned bigint, num_reviews bigint")
-
-    def reviewers(self) -> DataFrame:
-        """Stored authors upserted with the latest counts of every streamed occurrence."""
-        return ops.upsert_reviewers(self.store.reviewers, self.author_counts(), self.now)
-
-    def games(self) -> DataFrame:
-        return self.store.games.unionByName(self.new_games())
+        """The streamed reviews that are not among the stored ones."""
+        rows = self.store.streamed_occurrences()
+        if rows is None:
+            return self.spark.createDataFrame([], REVIEWS)
+        return ops.first_arrivals(rows).select(*ops.REVIEW_COLUMNS)
 
     def daily_counts(self) -> DataFrame:
-        return _read_or_empty(self.spark, self._path(DAILY),
-                              "appid bigint, day date, new_reviews bigint, new_recommended bigint")
+        return daily_counts(self.streamed_reviews())
+
+    def _replace_groups(self, rows: DataFrame, groups: DataFrame, table: str, schema) -> None:
+        """Replace the partitions of ``groups`` by ``rows``; a group without rows keeps a marker row."""
+        marked = rows.unionByName(groups, allowMissingColumns=True).select(*schema.fieldNames())
+        (marked.hint("rebalance", GROUP).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(GROUP)
+         .parquet(table_path(self.location, table)))
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         """Fold one micro-batch of landed pages into the store; replaying an epoch changes nothing."""
         spark = self.spark
-        runs = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
-        if not runs:
+        batch = with_group(batch)
+        # One number per hundred pulls of the batch; they prune the partitions read below.
+        touched = [row[GROUP] for row in batch.select(GROUP).distinct().collect()]
+        if not touched:
             return
-        # 1. Land the pages of this epoch, by pull (a replay overwrites the same folder).
-        (batch.write.mode("overwrite").partitionBy("run_id")
-         .parquet(os.path.join(self._path(LANDED), f"epoch={epoch_id}")))
-        touched = F.col("run_id").isin(runs)
-        pages = self.landed().filter(touched)
-        # 2. Recompute the touched pulls' occurrences from all their landed pages.
-        before_ids = self.occurrences().filter(touched).select("recommendation_id")
-        fresh = ops.normalized_page_reviews(
-            ops.accepted_occurrences(pages, self.max_reviews, self.language)).checkpoint()
-        candidates = before_ids.unionByName(fresh.select("recommendation_id")).distinct().checkpoint()
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(self._path(OCCURRENCES)))
-        # 3. First arrival of the affected ids over every pull, against the pre-stream store.
-        all_occ = self.occurrences()
-        affected = all_occ.join(candidates, "recommendation_id", "left_semi")
-        recomputed = ops.new_reviews(self.store.reviews, affected).select(*ops.REVIEW_COLUMNS)
-        kept = self.streamed_reviews().join(candidates, "recommendation_id", "left_anti")
-        replace_table(kept.unionByName(recomputed), self.state, STREAMED)
-        # 4. Score streamed reviews with text and no score row.
-        todo = base.unscored_reviews(self.streamed_reviews().join(candidates, "recommendation_id",
-                                                                  "left_semi"),
-                                     self.store.review_scores)
-        scored = sentiment.stamp_scores(
-            sentiment.score_sentiment(todo, self.load_classifier), self.now).checkpoint()
-        if scored.limit(1).count():
-            scored.write.mode("append").parquet(table_path(self.location, "review_scores"))
-        # 5. What the stream changed in the other tables: latest author counts, new games,
-        #    and the daily counts of streamed reviews. None of these reads or rewrites the
-        #    stored tables in full; readers combine them with the stored rows.
-        replace_table(ops.latest_author_counts(all_occ), self.state, "author_counts")
-        replace_table(ops.new_games(self.store.games, self.landed(), self.store.game_details, self.now),
-                      self.state, "new_games")
-        replace_table(daily_counts(self.streamed_reviews()), self.state, DAILY)
+        groups = spark.createDataFrame([(g,) for g in touched], f"{GROUP} bigint")
+        landing = table_path(self.location, "landed_pages")
+        (batch.withColumn("landed_at", F.lit(self.now))
+         .withColumn("epoch", F.lit(f"{self.source}-{epoch_id}"))
+         .hint("rebalance", GROUP).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(GROUP, "epoch").parquet(landing))
+        pages = spark.read.schema(LANDED_PAGES).parquet(landing).filter(F.col(GROUP).isin(touched))
+
+        accepted = ops.accepted_occurrences(pages.select(*REVIEW_PAGE.fieldNames()),
+                                            self.max_reviews, self.language)
+        normalized = with_group(ops.normalized_page_reviews(accepted)).persist()
+        reviews = self._with_scores(self._not_stored(normalized), touched)
+        self._replace_groups(reviews, groups, "streamed_reviews", STREAMED_REVIEWS)
+
+        landed = pages.groupBy("run_id").agg(F.min("landed_at").alias("first_seen_at"))
+        authors = (normalized.join(landed, "run_id").groupBy(GROUP, "steamid")
+                   .agg(F.max(F.struct(*ops.ARRIVAL, "num_games_owned", "num_reviews")).alias("_last"),
+                        F.min("first_seen_at").alias("first_seen_at"))
+                   .select(GROUP, "steamid", "_last.*", "first_seen_at"))
+        self._replace_groups(authors, groups, "streamed_authors", STREAMED_AUTHORS)
+        normalized.unpersist()
+        append_new_games(spark, self.location, batch, self.now)
+
+    def _not_stored(self, normalized: DataFrame) -> DataFrame:
+        """First arrival of each id per group, without the ids of the stored reviews.
+
+        The semi-join reduces the stored ids to those of this batch, so that a
+        small batch is broadcast and the stored table is only scanned.
+        """
+        first = ops.first_arrivals(normalized.select(GROUP, *ops.ARRIVAL, *ops.REVIEW_COLUMNS), GROUP)
+        known = self.store.stored("reviews").select("recommendation_id").join(
+            normalized.select("recommendation_id"), "recommendation_id", "left_semi")
+        return first.join(known, "recommendation_id", "left_anti")
+
+    def _with_scores(self, reviews: DataFrame, touched: list[int]) -> DataFrame:
+        """Attach sentiment: kept for occurrences scored before, computed for new ones.
+
+        Ids that have a stored score row, and blank texts, get none.
+        """
+        key = [GROUP, "recommendation_id", *ops.ARRIVAL]
+        before = self.store.streamed_occurrences()
+        if before is None:
+            before = self.spark.createDataFrame([], STREAMED_REVIEWS)
+        kept = (before.filter(F.col(GROUP).isin(touched) & F.col("scored_at").isNotNull())
+                .select(*key, *SCORE))
+        # An id can occur in several groups with different texts, so the scorer gets the occurrence as id.
+        occurrence = F.concat_ws(":", *key)
+        todo = (reviews.filter(has_text()).join(kept, key, "left_anti")
+                .join(self.store.stored("review_scores").select("recommendation_id"),
+                      "recommendation_id", "left_anti")
+                .select(occurrence.alias("recommendation_id"), "review_text"))
+        scored = sentiment.stamp_scores(sentiment.score_sentiment(todo, self.load_classifier), self.now)
+        known = kept.select(occurrence.alias("_occurrence"), *SCORE).unionByName(
+            scored.withColumnRenamed("recommendation_id", "_occurrence"))
+        return reviews.withColumn("_occurrence", occurrence).join(known, "_occurrence", "left").drop("_occurrence")
 
     def start(self, landing: str, checkpoint: str, available_now: bool = True,
-              max_files_per_trigger: int | None = None, glob: str | None = None) -> StreamingQuery:
+              max_files_per_trigger: int | None = 1000, glob: str | None = None) -> StreamingQuery:
+        """Score what the store has not scored yet, then stream the pages of ``landing``."""
+        score_unscored(self.spark, self.location, self.now, self.load_classifier)
+        # Epochs count from zero for every checkpoint, so its name tells two streams apart.
+        self.source = f"{zlib.crc32(checkpoint.encode()):08x}"
         reader = self.spark.readStream.schema(REVIEW_PAGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

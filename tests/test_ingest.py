@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fixtures import edge_store
 from reviewlens.operators import ingest
 from reviewlens.plans.ingest import read_review_pages
-from reviewlens.plans.refresh import ingest_pages, incremental_refresh
+from reviewlens.plans.refresh import QUARANTINE, RefreshFailed, ingest_pages, incremental_refresh
 from reviewlens.schemas import REVIEW_PAGE
 from reviewlens.sources.tables import Store, table_path
 
@@ -106,10 +106,16 @@ def test_new_games_named_from_latest_details(spark):
         (7, "2024-03-01 00:00:00", '{"7": {"success": false}}'),
         # A deliberately truncated response, made up for the test.
         (8, "2024-03-01 00:00:00", '{"8": {"data": {"na'),
+        (9, "2024-03-01 00:00:00", '{"9": {"data": {"name": 42}}}'),
+        (10, "2024-03-01 00:00:00", '{"10": {"data": {"name": {"en": "Ten"}}}}'),
+        (11, "2024-03-01 00:00:00", '{"11": {"data": {"name": "Eleven"}}} and more'),
+        (12, "2024-03-01 00:00:00", '{"status": "ok", "12": {"data": {"name": "Twelve"}}}'),
     ], "appid long, fetched_at string, body string").withColumn("fetched_at", F.to_timestamp("fetched_at"))
-    pages = [page(1, 0, [review("a")], appid=7), page(2, 0, [], appid=8), page(3, 0, [], appid=1)]
+    pages = [page(1, 0, [review("a")], appid=7), page(2, 0, [], appid=8), page(3, 0, [], appid=1),
+             *[page(n, 0, [], appid=n) for n in (9, 10, 11, 12)]]
     out = {r.appid: r.name for r in ingest.register_new_games(games, pages_df(spark, pages), details, NOW).collect()}
-    assert out == {1: "One", 2: "Two", 3: "Three", 7: "New", 8: "App 8"}
+    assert out == {1: "One", 2: "Two", 3: "Three", 7: "New", 8: "App 8",
+                   9: "App 9", 10: "App 10", 11: "App 11", 12: "Twelve"}
 
 
 def _copy_edge_store(spark, root):
@@ -136,13 +142,31 @@ def test_refresh_twice_inserts_and_scores_nothing_the_second_time(spark, workdir
     assert s.review_scores.groupBy("recommendation_id").count().filter("count > 1").count() == 0
 
 
+def test_a_second_ingest_changes_no_table(spark, workdir):
+    store = os.path.join(workdir, "store")
+    _copy_edge_store(spark, store)
+    pages = pages_df(spark, [page(1, 0, [review("n1"), review(None), review("noauthor", author=None)], appid=9)])
+
+    def tables():
+        names = ("games", "reviewers", "reviews", QUARANTINE)
+        return {t: sorted(map(str, spark.read.parquet(table_path(store, t)).collect())) for t in names}
+
+    ingest_pages(spark, store, pages, NOW)
+    first = tables()
+    assert len(first[QUARANTINE]) == 2 and len(first["games"]) == 4
+    again = ingest_pages(spark, store, pages, NOW)
+    assert (again.inserted, again.rejected, again.new_games) == (0, 0, 0) and tables() == first
+
+
 def test_refresh_stops_at_the_first_failure(spark, workdir):
     store = os.path.join(workdir, "store")
     _copy_edge_store(spark, store)
     empty = pages_df(spark, [page(1, 0, [])])
     with pytest.raises(ingest.NothingPulled):
         ingest_pages(spark, store, empty, NOW)
-    steps = incremental_refresh(spark, store, empty, NOW, skip_model=True).collect()
+    with pytest.raises(RefreshFailed):
+        incremental_refresh(spark, store, empty, NOW, skip_model=True)
+    steps = incremental_refresh(spark, store, empty, NOW, skip_model=True, raise_on_failure=False).collect()
     assert [(r.step, r.rows) for r in steps] == [("ingest", None)]
 
 
