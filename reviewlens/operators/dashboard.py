@@ -186,19 +186,27 @@ def negative_recommended_share(reviews: DataFrame, scores: DataFrame) -> DataFra
 
 
 def spike_pivot_comparison(reviews: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each game's opinion before and after its busiest day (ties to the earliest)."""
-    days = (reviews.select("appid", utc_day("timestamp_created").alias("day"))
-            .groupBy("appid", "day").agg(_count().alias("n")))
-    pivots = (_top_per_game(days, [F.col("n").desc(), F.col("day").asc_nulls_last()], 1)
-              .select("appid", F.col("day").alias("pivot_day")))
-    base = (with_scores(reviews, scores).join(pivots, "appid")
-            .withColumn("period", _period(utc_day("timestamp_created"), F.col("pivot_day"))))
-    return base.groupBy("appid", "pivot_day", "period").agg(
-        _count().alias("review_count"),
-        pct(F.avg("voted_up"), 1).alias("recommend_pct"),
-        rounded(F.avg("sentiment_score"), 3).alias("avg_sentiment_confidence"),
-        F.count_if(F.col("sentiment_label") == "positive").alias("positive_count"),
-        F.count_if(F.col("sentiment_label") == "negative").alias("negative_count"))
+    """Each game's opinion before and after its busiest day (ties to the earliest).
+
+    Reviews are summed per game and day once; the busiest day and both
+    periods are then found among those few rows.
+    """
+    days = (with_scores(reviews, scores).filter(F.col("appid").isNotNull())
+            .groupBy("appid", utc_day("timestamp_created").alias("day"))
+            .agg(_count().alias("n"),
+                 F.sum("voted_up").alias("up"), F.count("voted_up").alias("votes"),
+                 F.sum("sentiment_score").alias("confidence"), F.count("sentiment_score").alias("scored"),
+                 F.count_if(F.col("sentiment_label") == "positive").alias("positive"),
+                 F.count_if(F.col("sentiment_label") == "negative").alias("negative")))
+    busiest = Window.partitionBy("appid").orderBy(F.col("n").desc(), F.col("day").asc_nulls_last())
+    dated = (days.withColumn("pivot_day", F.first("day").over(busiest))
+             .withColumn("period", _period(F.col("day"), F.col("pivot_day"))))
+    return dated.groupBy("appid", "pivot_day", "period").agg(
+        F.sum("n").alias("review_count"),
+        pct(F.try_divide(F.sum("up"), F.sum("votes")), 1).alias("recommend_pct"),
+        rounded(F.try_divide(F.sum("confidence"), F.sum("scored")), 3).alias("avg_sentiment_confidence"),
+        F.sum("positive").alias("positive_count"),
+        F.sum("negative").alias("negative_count"))
 
 
 def playtime_quantiles_approx(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:

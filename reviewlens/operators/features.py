@@ -58,6 +58,19 @@ def build_review_features(reviews: DataFrame, scores: DataFrame, reviewers: Data
     )
 
 
+def labelled_reviews(reviews: DataFrame, scores: DataFrame) -> DataFrame:
+    """The feature table's rows with only id, label, verdict and creation time.
+
+    Splits, class weights and the summary need no more, so they read neither
+    the reviewers nor the other review columns.
+    """
+    labelled = (scores.filter(F.col("sentiment_label").isNotNull())
+                .select("recommendation_id", "sentiment_label"))
+    return reviews.join(labelled, "recommendation_id").select(
+        "recommendation_id", "sentiment_label", "voted_up",
+        utc_instant("timestamp_created").alias("timestamp_created"))
+
+
 def write_features(features: DataFrame, path: str) -> None:
     """Write the feature table as comma-separated text with a header row."""
     features.write.option("header", True).csv(path)

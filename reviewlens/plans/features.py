@@ -23,27 +23,27 @@ def build_review_features(spark: SparkSession, location: str, output: str | None
     return ops.read_features(spark, path, features.schema)
 
 
+def labelled_reviews(spark: SparkSession, location: str) -> DataFrame:
+    s = open_store(spark, location)
+    return ops.labelled_reviews(s.reviews, s.review_scores)
+
+
 def feature_summary(spark: SparkSession, location: str) -> DataFrame:
-    return ops.feature_summary(features_of(spark, location))
+    return ops.feature_summary(labelled_reviews(spark, location))
 
 
 def stratified_split(spark: SparkSession, location: str) -> DataFrame:
-    return ops.stratified_split(features_of(spark, location))
+    return ops.stratified_split(labelled_reviews(spark, location))
 
 
 def temporal_split(spark: SparkSession, location: str) -> DataFrame:
-    return ops.temporal_split(features_of(spark, location))
-
-
-def temporal_training_rows(spark: SparkSession, location: str) -> DataFrame:
-    features = features_of(spark, location)
-    split = ops.temporal_split(features)
-    return ops.with_split(features, split).filter(F.col("split") == "train")
+    return ops.temporal_split(labelled_reviews(spark, location))
 
 
 def standardize_features(spark: SparkSession, location: str) -> DataFrame:
-    return ops.standardize_features(temporal_training_rows(spark, location))
+    rows = ops.with_split(features_of(spark, location), temporal_split(spark, location))
+    return ops.standardize_features(rows.filter(F.col("split") == "train"))
 
 
 def class_weights(spark: SparkSession, location: str) -> DataFrame:
-    return ops.class_weights(temporal_training_rows(spark, location))
+    return ops.class_weights(temporal_split(spark, location).filter(F.col("split") == "train"))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from reviewlens.plans import dashboard, reports
+from reviewlens.plans import dashboard, features, reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -42,3 +42,12 @@ def test_game_filter_reaches_the_scan(spark, store):
     df = scan_table(spark, store, "reviews", appid=5)
     plan = _plan(df.select("recommendation_id"))
     assert "PushedFilters: [IsNotNull(appid), EqualTo(appid,5)]" in plan
+
+
+def test_busiest_day_report_scans_the_reviews_once(spark, store):
+    plan = dashboard.spike_pivot_comparison(spark, store)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2  # the reviews and their scores
+
+
+def test_summary_reads_no_reviewers(spark, store):
+    assert "steamid" not in _plan(features.feature_summary(spark, store))
