@@ -175,6 +175,28 @@ def scale_features(df: DataFrame, scaling_rows, cols=MODEL_FEATURES) -> DataFram
                              .alias(f"scaled_{c}") for c in cols])
 
 
+def feature_drift(rows: DataFrame, cols=MODEL_FEATURES) -> DataFrame:
+    """How far each feature of the ``split`` 'test' has moved from that of 'train'.
+
+    ``drift`` is the largest gap between the two cumulative distributions. Rows
+    are counted per distinct value first, and the running counts come from
+    ``ordered_positions``, so a feature with as many values as rows is spread
+    over all tasks.
+    """
+    values = rows.select("split", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), feature_value(c).alias("value")) for c in cols])).alias("e")).select("split", "e.*")
+    counts = values.groupBy("feature", "value").agg(
+        F.count_if(F.col("split") == "train").alias("train"), F.count_if(F.col("split") == "test").alias("test"))
+    running = ordered_positions(counts, ["feature"], [F.col("value").asc()], sum_cols=["train", "test"])
+    totals = running.groupBy("feature").agg(*[
+        F.sum(side).alias(f"n_{side}") for side in ("train", "test")], *[
+        F.try_divide(F.sum(F.col("value") * F.col(side)), F.sum(side)).alias(f"{side}_mean") for side in ("train", "test")])
+    gap = F.abs(F.try_divide("train_running", "n_train") - F.try_divide("test_running", "n_test"))
+    found = running.join(totals, "feature").groupBy("feature", "train_mean", "test_mean").agg(F.max(gap).alias("drift"))
+    listed = rows.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    return listed.join(found, "feature", "left")
+
+
 def class_weights(train: DataFrame) -> DataFrame:
     """Balanced weights N / (2 n_c), and the boosting weight n_0 / max(n_1, 1) for class 1.
 
@@ -259,6 +281,26 @@ def _standardize_sql() -> str:
 
 STANDARDIZE_FEATURES_SQL = _standardize_sql()
 
+def _drift_sql() -> str:
+    values = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS feature, pos <= floor(0.75 * n) AS train, coalesce(CAST({c} AS DOUBLE), 0.0) AS value FROM t"
+        for c in MODEL_FEATURES)
+    every_row = _TRAIN_ROWS_SQL.replace("WHERE pos <= floor(0.75 * n)", "")
+    return f"""
+WITH t AS ({every_row}),
+v AS ({values}),
+s AS (SELECT feature, value, train,
+             count(*) FILTER (WHERE train) OVER w / nullif(count(*) FILTER (WHERE train) OVER (PARTITION BY feature), 0) AS a,
+             count(*) FILTER (WHERE NOT train) OVER w / nullif(count(*) FILTER (WHERE NOT train) OVER (PARTITION BY feature), 0) AS b
+      FROM v WINDOW w AS (PARTITION BY feature ORDER BY value))
+SELECT feature, avg(value) FILTER (WHERE train) AS train_mean, avg(value) FILTER (WHERE NOT train) AS test_mean,
+       max(abs(a - b)) AS drift
+FROM s GROUP BY feature
+"""
+
+
+FEATURE_DRIFT_SQL = _drift_sql()
+
 CLASS_WEIGHTS_SQL = f"""
 WITH t AS ({_TRAIN_ROWS_SQL}),
 c AS (SELECT voted_up, count(*) AS n FROM t GROUP BY voted_up),

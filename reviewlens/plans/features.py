@@ -45,5 +45,10 @@ def standardize_features(spark: SparkSession, location: str) -> DataFrame:
     return ops.standardize_features(rows.filter(F.col("split") == "train"))
 
 
+def feature_drift(spark: SparkSession, location: str) -> DataFrame:
+    """How far each model feature has moved between the earlier and the latest reviews."""
+    return ops.feature_drift(ops.with_split(features_of(spark, location), temporal_split(spark, location)))
+
+
 def class_weights(spark: SparkSession, location: str) -> DataFrame:
     return ops.class_weights(temporal_split(spark, location).filter(F.col("split") == "train"))

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("games", "game_details", "reviewers", "reviews", "review_scores", "review_pages")
+TABLES = ("games", "game_details", "reviewers", "reviews", "review_scores", "review_pages", "patch_notes")
 
 
 def duck(location: str):
