@@ -22,11 +22,19 @@ from pyspark.sql import functions as F
 from reviewlens.session import ship_package
 
 WORD = re.compile(r"\w+")
+#: The ASCII characters that belong to no word, as spaces.
+ASCII_GAPS = {code: " " for code in range(128) if not WORD.match(chr(code))}
 #: Scores of the alignment, per word.
 MATCH, MISMATCH, GAP = 1.0, -1.0, -1.0
 LEAKS = "array<struct<item_id:bigint,score:double,start_word:int,end_word:int>>"
 
 
+def lower_words(text: str | None) -> list[str]:
+    """The words of a text in lower case; ASCII texts are split without the slower pattern."""
+    lower = (text or "").lower()
+    return lower.translate(ASCII_GAPS).split() if lower.isascii() else WORD.findall(lower)
+
+
 def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
     """Best local alignment score of two word sequences and the end (exclusive) of the aligned part of ``words``."""
     steps = GAP * np.arange(len(words) + 1)
@@ -50,7 +58,7 @@ class TestItems:
     vocabulary: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        self.words = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in WORD.findall(t.lower())],
+        self.words = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in lower_words(t)],
                                np.int64) for t in self.texts]
         places = [(code, item, at) for item, w in enumerate(self.words) for at, code in enumerate(self.codes(w).tolist())]
         self.set_seeds(places)
@@ -80,7 +88,7 @@ class TestItems:
 
     def numbered(self, text: str | None) -> np.ndarray:
         get = self.vocabulary.get
-        return np.array([get(w, 0) for w in WORD.findall((text or "").lower())], np.int64)
+        return np.array([get(w, 0) for w in lower_words(text)], np.int64)
 
     def keep_rare(self, documents: dict[int, int], common: float) -> None:
         """Drop n-grams in over ``common`` times as many documents as the item's median n-gram.

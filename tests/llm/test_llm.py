@@ -100,6 +100,13 @@ def test_edited_copies_of_test_items_are_found(spark):
     assert {len(r.leaks) for r in decontamination.with_leaks(docs, items.limit(0)).collect()} == {0}
 
 
+def test_words_of_ascii_and_other_texts_are_split_alike():
+    text = "".join(map(chr, range(128))) + " One_two, 3-four\x1cFIVE\x00six"
+    assert decontamination.lower_words(text) == re.findall(r"\w+", text.lower())
+    assert decontamination.lower_words(text + " é") == [*decontamination.lower_words(text), "é"]
+    assert decontamination.lower_words(None) == []
+
+
 def test_base_spans_match_plain_patterns(spark):
     # Made-up addresses and numbers.
     texts = ["a@@b.c x.y@z.co_q@w.de", "1.2.3.4.5.6.7.8 999.1.1.1 001.2.3.4", "4111 1111 1111 1111-1 4111-1111-1111-1111",
