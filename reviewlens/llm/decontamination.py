@@ -1,10 +1,12 @@
 """Benchmark decontamination: documents that hold copies of test items, edited ones included.
 
-Word n-grams of the test items that are rare in the corpus are the seeds.
-Wherever a document has a seed, the words around it are aligned with the item
-(Smith-Waterman), so changed, missing and added words lower the score but do
-not hide the copy. Test items are a query set: they are taken in blocks of
-bounded size, and every block is held against all documents.
+All word n-grams of the test items are seeds, common ones too: an edited copy
+may have no others left, and many copies make a seed common. Wherever a
+document has a seed and enough of the item's words around it, those words are
+aligned with the item (Smith-Waterman), so changed, missing and added words
+lower the score but do not hide the copy. Each document is judged by itself,
+so a copy is found in a corpus of any size. Test items are a query set: they
+are taken in blocks of bounded size, and every block is held against all documents.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +37,16 @@ def lower_words(text: str | None) -> list[str]:
 
 
 def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
-    """Best local alignment score of two word sequences and the end (exclusive) of the aligned part of ``words``."""
+    """Best local alignment score of two word sequences and the first end (exclusive) of a part of ``words`` that reaches it."""
     steps = GAP * np.arange(len(words) + 1)
     row, best, end = np.zeros(len(words) + 1), 0.0, 0
     for word in item:
         score = np.maximum(row + GAP, 0.0)
         score[1:] = np.maximum(score[1:], row[:-1] + np.where(words == word, MATCH, MISMATCH))
         row = np.maximum.accumulate(score - steps) + steps
-        if row.max() > best:
-            best, end = float(row.max()), int(row.argmax())
+        top, at = float(row.max()), int(row.argmax())
+        if top > best or top == best and at < end:
+            best, end = top, at
     return best, end
 
 
@@ -60,11 +62,7 @@ class TestItems:
     def __post_init__(self) -> None:
         self.words = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in lower_words(t)],
                                np.int64) for t in self.texts]
-        places = [(code, item, at) for item, w in enumerate(self.words) for at, code in enumerate(self.codes(w).tolist())]
-        self.set_seeds(places)
-
-    def set_seeds(self, places: list[tuple[int, int, int]]) -> None:
-        places.sort()
+        places = sorted((code, item, at) for item, w in enumerate(self.words) for at, code in enumerate(self.codes(w).tolist()))
         self.seeds = np.array([p[0] for p in places], np.int64)
         self.items = np.array([p[1] for p in places], np.int64)
         self.at = np.array([p[2] for p in places], np.int64)
@@ -90,43 +88,43 @@ class TestItems:
         get = self.vocabulary.get
         return np.array([get(w, 0) for w in lower_words(text)], np.int64)
 
-    def keep_rare(self, documents: dict[int, int], common: float) -> None:
-        """Drop n-grams in over ``common`` times as many documents as the item's median n-gram.
+    def stretches(self, item: int, starts: np.ndarray, words: np.ndarray, least_score: float) -> list[tuple[int, int]]:
+        """Where ``words`` can hold a copy of the item, which would begin near one of the sorted ``starts``.
 
-        The measure is the item's own, so an item that many documents hold keeps
-        its seeds, and so do the parts of it that edited copies have left alone.
+        A copy that reaches the score shares at least that part of its words
+        with the item. Stretches that overlap are joined.
         """
-        spread = np.array([documents.get(code, 0) for code in self.seeds.tolist()], np.int64)
-        order = np.argsort(self.items, kind="stable")
-        ends = np.searchsorted(self.items[order], np.arange(len(self.ids) + 1))
-        kept = [k for a, b in zip(ends, ends[1:]) if b > a
-                for k in order[a:b][spread[order[a:b]] <= common * (np.median(spread[order[a:b]]) + 1)].tolist()]
-        self.set_seeds([(int(self.seeds[k]), int(self.items[k]), int(self.at[k])) for k in kept])
+        own = self.words[item]
+        slack = len(own) // 2
+        first, last = np.maximum(starts - slack, 0), np.minimum(starts + len(own) + slack, len(words))
+        shared = np.concatenate(([0], np.cumsum(np.isin(words[first[0]:last[-1]], own))))
+        enough = shared[last - first[0]] - shared[first - first[0]] >= least_score * len(own)
+        first, last = first[enough], last[enough]
+        gaps = np.flatnonzero(first[1:] >= last[:-1])
+        return list(zip(first[[0, *(gaps + 1)]].tolist(), last[[*gaps, -1]].tolist(), strict=True)) if len(first) else []
 
     def leaks(self, text: str | None, least_score: float) -> list[dict]:
         """Items that the text holds, each with its best score as a share of the item's length."""
         words = self.numbered(text)
         codes = self.codes(words)
-        where, _ = self.places(self.seeds, codes)
+        where, place = self.places(self.seeds, codes)
         if not len(where):
             return []
-        lo, hi = np.searchsorted(self.seeds, codes[where]), np.searchsorted(self.seeds, codes[where], "right")
-        hits = sorted({(int(self.items[k]), int(w - self.at[k])) for w, a, b in zip(where, lo, hi, strict=True)
-                       for k in range(a, b)})
+        times = np.searchsorted(self.seeds, codes[where], "right") - place
+        places = np.repeat(place + times - np.cumsum(times), times) + np.arange(times.sum())
+        items, starts = self.items[places], np.repeat(where, times) - self.at[places]
+        order = np.lexsort((starts, items))
+        items, starts = items[order], starts[order]
         found: dict[int, dict] = {}
-        reach = (-1, -1)  # the item and the last word of the stretch aligned before
-        for item, start in hits:
+        for near in np.split(np.arange(len(items)), np.flatnonzero(np.diff(items)) + 1):
+            item = int(items[near[0]])
             own = self.words[item]
-            slack = len(own) // 2
-            if reach[0] == item and start + len(own) <= reach[1]:
-                continue
-            first, last = max(0, start - slack), start + len(own) + slack
-            reach = (item, last)
-            score, end = align(own, words[first:last])
-            if score >= least_score * len(own) and score / len(own) > found.get(item, {"score": 0})["score"]:
-                _, back = align(own[::-1], words[first:first + end][::-1])
-                found[item] = {"item_id": self.ids[item], "score": score / len(own),
-                               "start_word": first + end - back, "end_word": first + end}
+            for first, last in self.stretches(item, starts[near], words, least_score):
+                score, end = align(own, words[first:last])
+                if score >= least_score * len(own) and score / len(own) > found.get(item, {"score": 0})["score"]:
+                    _, back = align(own[::-1], words[first:first + end][::-1])
+                    found[item] = {"item_id": self.ids[item], "score": score / len(own),
+                                   "start_word": first + end - back, "end_word": first + end}
         return list(found.values())
 
 
@@ -140,26 +138,8 @@ def item_blocks(items: DataFrame, seed_words: int, block_chars: int) -> Iterator
         yield TestItems([r["item_id"] for r in rows], [r["text"] for r in rows], seed_words)
 
 
-def seed_documents(docs: DataFrame, text: str, items: TestItems) -> dict[int, int]:
-    """In how many documents each n-gram of the items occurs."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        distinct = np.unique(known.seeds)
-        total = np.zeros(len(distinct), np.int64)
-        for batch in batches:
-            for value in batch.column(0):
-                total[np.unique(known.places(distinct, known.codes(known.numbered(value.as_py())))[1])] += 1
-        seen = total > 0
-        yield pa.RecordBatch.from_arrays([pa.array(distinct[seen]), pa.array(total[seen])], ["seed", "n"])
-
-    counted = docs.select(text).mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n"))
-    return {r["seed"]: r["n"] for r in counted.collect()}
-
-
-def with_leaks(docs: DataFrame, items: DataFrame, text: str = "text", seed_words: int = 3, common: float = 3.0,
-               least_score: float = 0.5, block_chars: int = 20_000_000) -> DataFrame:
+def with_leaks(docs: DataFrame, items: DataFrame, text: str = "text", seed_words: int = 3, least_score: float = 0.5,
+               block_chars: int = 20_000_000) -> DataFrame:
     """``docs`` plus ``leaks``, an array of (item_id, score, start_word, end_word).
 
     A score is the alignment's points as a share of the item's words: 1 for a
@@ -171,7 +151,6 @@ def with_leaks(docs: DataFrame, items: DataFrame, text: str = "text", seed_words
     ship_package(docs.sparkSession)
     found: list[Column] = []
     for block in item_blocks(items, seed_words, block_chars):
-        block.keep_rare(seed_documents(docs, text, block), common)
         found.append(_leaks_of(docs, block, least_score)(F.coalesce(F.col(text), F.lit(""))))
     return docs.withColumn("leaks", F.concat(*found))
 

@@ -100,6 +100,21 @@ def test_edited_copies_of_test_items_are_found(spark):
     assert {len(r.leaks) for r in decontamination.with_leaks(docs, items.limit(0)).collect()} == {0}
 
 
+@pytest.mark.parametrize("copies", [4, 100])
+@pytest.mark.parametrize("with_full_copy", [False, True])
+@pytest.mark.parametrize("others", [0, 5])
+def test_edited_copies_are_found_however_many_there_are(spark, copies, with_full_copy, others):
+    # Made-up edits: every 5th word is replaced. Other texts hold a few of the words that stay, but no copy.
+    item = [f"{w}{k}" for k, w in enumerate(VOCABULARY + VOCABULARY)]
+    edited = [w if k % 5 else f"changed{k}" for k, w in enumerate(item)]
+    parts = [" ".join(item[k:k + 4]) + " and nothing else" for k in range(len(item) - 4)] * others
+    texts = [" ".join(edited)] * copies + [" ".join(item)] * with_full_copy
+    docs = spark.createDataFrame(list(enumerate(texts + parts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    leaks = decontamination.with_leaks(docs, items).where(F.size("leaks") > 0).collect()
+    assert sorted(r.doc_id for r in leaks) == list(range(len(texts)))
+
+
 def test_words_of_ascii_and_other_texts_are_split_alike():
     text = "".join(map(chr, range(128))) + " One_two, 3-four\x1cFIVE\x00six"
     assert decontamination.lower_words(text) == re.findall(r"\w+", text.lower())
