@@ -3,7 +3,8 @@
 Every language is a distribution of letter trigrams learned from labelled
 documents. A document's trigrams are explained as a mixture of languages whose
 proportions expectation-maximisation estimates. Languages join the mixture one
-after another as long as the likelihood they add outweighs a penalty.
+after another, each time the one that adds most to the likelihood, as long as
+that outweighs a penalty.
 """
 
 from __future__ import annotations
@@ -69,14 +70,16 @@ class LanguageModel:
         weights, chances = counts[seen].astype(float), self.chances[seen]
         single = weights @ np.log(chances)
         chosen, best, shares = [int(single.argmax())], single.max(), np.ones(1)
-        everything = self.fit(weights, chances)[0]
-        for candidate in np.argsort(-everything, kind="stable"):
-            if candidate in chosen:
-                continue
-            more, likelihood = self.fit(weights, chances[:, [*chosen, candidate]])
-            if likelihood - best <= self.penalty * np.log(weights.sum() + 1):
+        least = self.penalty * np.log(weights.sum() + 1)
+        while True:
+            # The likelihood is concave, so a mixture gains no more than the steepest slope towards one of its languages.
+            slopes = (weights / (chances[:, chosen] @ shares)) @ chances - weights.sum()
+            fits = {k: self.fit(weights, chances[:, [*chosen, k]]) for k in range(len(self.languages))
+                    if k not in chosen and max(slopes[k], *slopes[chosen]) > least}
+            further = max(fits, key=lambda k: fits[k][1], default=None)
+            if further is None or fits[further][1] - best <= least:
                 break
-            chosen, best, shares = [*chosen, int(candidate)], likelihood, more
+            chosen, (shares, best) = [*chosen, further], fits[further]
         order = np.argsort(-shares, kind="stable")
         return {self.languages[chosen[k]]: float(shares[k]) for k in order}
 

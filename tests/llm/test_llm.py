@@ -5,6 +5,7 @@ import random
 import re
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,6 +189,21 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert got[1] == [("x", 1.0)] and [k for k, _ in got[2]] == ["x", "y"] and got[3] == got[4] == []
 
 
+def test_a_relative_of_the_main_language_hides_no_second_language():
+    rng = random.Random(4)
+    letters = {"main": "abcdefgh", "own": "ijklmnop", "second": "qrstuvwx"}
+    words = {k: ["".join(rng.choices(x, k=5)) for _ in range(60)] for k, x in letters.items()}
+
+    def text(n, **parts):
+        return " ".join(rng.choice(words[k]) for k in rng.choices(list(parts), parts.values(), k=n))
+
+    texts = [text(4000, main=1), text(4000, main=85, own=15), text(4000, second=1)]
+    table = np.stack([language.trigram_counts(x) + 0.5 for x in texts], axis=1)
+    model = language.LanguageModel(["main", "relative", "second"], table / table.sum(axis=0), 8.0)
+    assert list(model.proportions(text(300, main=90, second=10))) == ["main", "second"]
+    assert list(model.proportions(text(300, main=1))) == ["main"]
+
+
 def test_quotes_lead_to_the_messages_they_repeat(spark):
     # A made-up exchange.
     rows = [(1, 0, "Shall we meet?\nAt noon?"), (1, 1, "On Monday A wrote:\n> Shall we meet?\n> At noon?\nYes."),
