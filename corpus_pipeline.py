@@ -22,11 +22,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, location: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates, and one row of it."""
-    groups = simhash.group_near_duplicates(docs, shingle_words=3, max_bits=3)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    named = docs.join(firsts.withColumnRenamed("doc_id", "_first"), F.col("doc_id").eqNullSafe(F.col("_first")))
-    return named.drop("_first").dropDuplicates(["doc_id"])
+    """Keep one row of each group of near-duplicates, whether or not its doc_id is missing or repeated."""
+    return simhash.keep_one_per_group(docs, shingle_words=3, max_bits=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

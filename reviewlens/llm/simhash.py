@@ -135,3 +135,23 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     named = (points.join(component, "node", "left")
              .select("fp", F.coalesce("component", "node").alias("component_id")))
     return marked.join(named, "fp").select("doc_id", "fp", "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of ``docs`` (doc_id, text and others) for each group of texts that links between fingerprints lead to.
+
+    The row with the smallest doc_id stays, of several with the same one that
+    with the smallest digest. Groups are told apart by their fingerprints, so
+    different texts stay even if they share a doc_id or have none.
+    """
+    ship_package(docs.sparkSession)
+    others = [c for c in docs.columns if c != "text"]
+    digest = F.concat_ws(" ", F.md5(F.coalesce("text", F.lit(""))), F.xxhash64(*others))
+    marked = stored(docs.select("doc_id", digest.alias("digest"), fingerprint(F.col("text"), shingle_words).alias("fp")),
+                    "fingerprints")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("best")
+    points = stored(marked.groupBy("fp").agg(best), "distinct-fingerprints")
+    component = connected_components(near_fingerprints(points.select("fp"), max_bits))
+    kept = (points.join(component.withColumnRenamed("node", "fp"), "fp", "left")
+            .groupBy(F.coalesce("component", "fp")).agg(F.min("best").alias("best")).select(F.col("best.digest").alias("_digest")))
+    return docs.withColumn("_digest", digest).join(kept, "_digest").dropDuplicates(["_digest"]).select(docs.columns)

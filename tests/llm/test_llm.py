@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reviewlens.llm import decontamination, extraction, language, mixing, private_data, quality, quotations, simhash, substrings, warc
 
 VOCABULARY = "river stone light paper winter garden window story market bridge table music letter corner engine forest".split()
@@ -63,6 +64,15 @@ def test_near_duplicate_groups_match_all_pairs(spark, docs):
     assert group == {i: r.component_id for i, r in got.items()}
 
 
+def test_near_duplicates_go_and_texts_with_missing_or_repeated_ids_stay(spark):
+    a, b, c, d, e = (" ".join(random.Random(k).choices(VOCABULARY, k=60)) for k in range(5))
+    rows = [(None, a, "x"), (None, b, "x"), (None, b, "x"), (7, c, "x"), (7, d, "x"), (9, d, "x"), (None, c, "y"), (3, e, "x"), (2, e, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    want = [(None, a, "x"), (None, b, "x"), (7, c, "x"), (7, d, "x"), (2, e, "y")]
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+
+
 def test_crowded_cells_lose_no_pair(spark):
     rng = random.Random(3)
     base = rng.getrandbits(62)
