@@ -38,6 +38,9 @@ SURROUNDING_NAMES = {
     "footer", "masthead", "comment", "comments", "disqus", "replies", "share", "sharing", "social", "related",
     "recommended", "newsletter", "subscribe", "signup", "login", "popup", "modal", "overlay", "widget", "pagination"}
 
+#: Whole class, id and role names that mark an article; main-menu and the like are no articles.
+ARTICLE_NAMES = {"main", "main-content", "main_content"}
+
 FEATURES = ("article", "surrounding", "words", "links", "words_before", "links_before", "words_after", "links_after")
 
 #: Made-up pages that train the tree. Blocks that begin with + are main text, those with - are not.
@@ -86,7 +89,9 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[list] = []
-        self.open: list[tuple[str, bool, bool]] = []  # element, surrounding, article
+        self.open: list[tuple[str, bool, int, int]] = []  # element, surrounding, numbers of an article and of a surrounding name
+        self.opened = 0
+        self.articles: dict[int, tuple[int, ...]] = {}  # the surrounding names around each article
         self.silent = self.in_link = self.has_article = False
         self.parts: list[str] = []
         self.words = self.linked = 0
@@ -94,10 +99,27 @@ class BlockParser(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            inside = any(a for _, _, a in self.open)
-            self.found.append([text, self.linked / max(1, self.words), inside, any(s for _, s, _ in self.open)])
+            self.found.append([text, self.linked / max(1, self.words), any(s for _, s, _, _ in self.open),
+                               tuple(a for _, _, a, _ in self.open if a), self.names_around()])
         self.parts, self.words, self.linked = [], 0, 0
 
+    def names_around(self) -> tuple[int, ...]:
+        return tuple(n for _, _, _, n in self.open if n)
+
+    def layout_names(self) -> set[int]:
+        """Surrounding names, such as has-sidebar, of elements that hold the main article, or most words if the page marks none.
+
+        The main article is the one inside the fewest surrounding names, of several the longest.
+        """
+        words: Counter[int] = Counter()
+        for text, _, _, articles, names in self.found:
+            for number in (0, *articles, *names):
+                words[number] += len(text.split())
+        held = [a for a in self.articles if words[a]]
+        if held:
+            return set(self.articles[min(held, key=lambda a: (len(self.articles[a]), -words[a]))])
+        return {n for n, count in words.items() if 2 * count > words[0]}
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SILENT:
             self.silent = tag
@@ -111,13 +133,17 @@ class BlockParser(HTMLParser):
         self.end_block()
         if tag in VOID or tag in LOOSE:
             return
-        names = {part for k, v in attrs if k in ("class", "id", "role") and v for part in re.split(r"[\s_-]+", v.lower())}
-        article = tag in ("article", "main") or "main" in names and tag != "body"
-        within = any(a for _, _, a in self.open)
-        surrounding = (tag in SURROUNDING or tag == "header" and not within
-                       or not article and tag not in ("html", "body") and bool(names & SURROUNDING_NAMES))
+        names = {name for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()}
+        article = tag in ("article", "main") or bool(names & ARTICLE_NAMES) and tag != "body"
+        within = any(a for _, _, a, _ in self.open)
+        surrounding = tag in SURROUNDING or tag == "header" and not within
+        named = (not article and tag not in ("html", "body")
+                 and any(part in SURROUNDING_NAMES for name in names for part in re.split("[_-]+", name)))
         self.has_article |= article
-        self.open.append((tag, surrounding, article))
+        self.opened += 1
+        if article:
+            self.articles[self.opened] = self.names_around()
+        self.open.append((tag, surrounding, self.opened * article, self.opened * named))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == self.silent:
@@ -149,8 +175,10 @@ def text_blocks(html: str | None) -> list[Block]:
     parser.feed(CUT_TAG.sub("", html or ""))
     parser.close()
     parser.end_block()
-    return [Block(text, len(text.split()), round(links, 3), (1 if inside else -1) if parser.has_article else 0, int(around))
-            for text, links, inside, around in parser.found]
+    layout = parser.layout_names()
+    return [Block(text, len(text.split()), round(links, 3), (1 if articles else -1) if parser.has_article else 0,
+                  int(around or not layout.issuperset(names)))
+            for text, links, around, articles, names in parser.found]
 
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:

@@ -188,6 +188,25 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert extraction.main_text(None, tree) == extraction.main_text("", tree) == ""
 
 
+@pytest.mark.parametrize("name", ["class=has-sidebar", "id=right-sidebar", "class='page widget-area'"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_names_of_the_page_layout_hide_no_article(name, element):
+    tree = extraction.train_tree(extraction.labelled_blocks())
+    long = "The ferry to the island was late again, so the whole class had to wait in the rain for an hour."
+    noise = "Write to us and tell us what you think about the story that you have just read"
+    page = (f"<div {name}><{element}><p>{long}</p><p>{long}</p></{element}><div class=sidebar>{noise}</div>"
+            f"<div class=comments-area><article>{noise}</article></div></div>")
+    page = page if element == "article" else page.replace("<article>", "").replace("</article>", "")
+    assert extraction.main_text(page, tree) == f"{long}\n\n{long}"
+
+
+def test_a_menu_named_after_the_main_part_is_no_article():
+    tree = extraction.train_tree(extraction.labelled_blocks())
+    long = "The ferry to the island was late again, so the whole class had to wait in the rain for an hour."
+    menu = "<div class=main-menu><div><a>Home</a></div><div><a>World news</a></div></div>"
+    assert extraction.main_text(f"{menu}<article><p>{long}</p><p>{long}</p></article>", tree) == f"{long}\n\n{long}"
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     words = {"x": ["bada", "gado", "dagab"], "y": ["milin", "nilim", "limni"]}
     rng = random.Random(2)
