@@ -45,12 +45,12 @@ def trigram_counts(text: str) -> np.ndarray:
     return total
 
 
-#: Whether each character of the basic plane is a letter.
-_LETTERS = np.array([chr(c).isalpha() for c in range(1 << 16)])
+#: Whether each character of the first two planes is a letter; those above hold ideographs.
+_LETTERS = np.array([chr(c).isalpha() for c in range(1 << 17)])
 
 
 def _is_letter(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes < 1 << 16, _LETTERS[np.minimum(codes, (1 << 16) - 1)], codes >= 0x20000)
+    return np.where(codes < 1 << 17, _LETTERS[np.minimum(codes, (1 << 17) - 1)], True)
 
 
 @dataclass(frozen=True)

@@ -233,6 +233,12 @@ def test_a_relative_of_the_main_language_hides_no_second_language():
     assert list(model.proportions(text(300, main=1))) == ["main"]
 
 
+def test_letters_beyond_the_basic_plane_count():
+    for word in ("\U0001e900\U0001e901\U0001e902", "\U000104b0\U000104b1", "\U00010400", "\U00020000"):  # Adlam, Osage, Deseret, Han
+        assert language.trigram_counts(word).sum() == len(word)
+    assert language.trigram_counts("\U0001f600 12").sum() == 0
+
+
 def test_quotes_lead_to_the_messages_they_repeat(spark):
     # A made-up exchange.
     rows = [(1, 0, "Shall we meet?\nAt noon?"), (1, 1, "On Monday A wrote:\n> Shall we meet?\n> At noon?\nYes."),
