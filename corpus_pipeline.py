@@ -16,7 +16,7 @@ from reviewlens.session import scratch_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drop documents in no known language; a missing ``lang`` is filled in."""
+    """Drop documents without letters; a missing ``lang`` is filled in, with ``und`` if no document has one."""
     found = language.with_languages(docs, language.learn_languages(docs)).where(F.size("languages") > 0)
     return found.withColumn("lang", F.coalesce("lang", language.main_language(F.col("languages")))).select(docs.columns)
 

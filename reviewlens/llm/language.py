@@ -62,11 +62,14 @@ class LanguageModel:
     penalty: float
 
     def proportions(self, text: str | None) -> dict[str, float]:
-        """Shares of the languages that the text is written in, largest first; none without letters."""
+        """Shares of the languages that the text is written in, largest first; none without letters.
+
+        A model that knows no language calls every text with letters ``und``.
+        """
         counts = trigram_counts(text or "")
         seen = np.flatnonzero(counts)
         if not len(seen) or not self.languages:
-            return {}
+            return {UNKNOWN: 1.0} if len(seen) else {}
         weights, chances = counts[seen].astype(float), self.chances[seen]
         single = weights @ np.log(chances)
         chosen, best, shares = [int(single.argmax())], single.max(), np.ones(1)

@@ -233,6 +233,11 @@ def test_a_relative_of_the_main_language_hides_no_second_language():
     assert list(model.proportions(text(300, main=1))) == ["main"]
 
 
+def test_documents_without_any_label_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [(1, "some words", "und")]
+
+
 def test_letters_beyond_the_basic_plane_count():
     for word in ("\U0001e900\U0001e901\U0001e902", "\U000104b0\U000104b1", "\U00010400", "\U00020000"):  # Adlam, Osage, Deseret, Han
         assert language.trigram_counts(word).sum() == len(word)
