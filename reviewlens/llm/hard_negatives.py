@@ -122,10 +122,10 @@ class SplitTree:
 
 @dataclass
 class Index:
-    """All rows filed by leaf part, the tree with its distance ranges, and its sample."""
+    """All rows filed by leaf part, the number of parts of each leaf, the tree with its distance ranges, and its sample."""
 
     rows: DataFrame
-    parts: DataFrame
+    leaves: DataFrame
     tree: SplitTree
     sample: np.ndarray
     labels: np.ndarray
@@ -178,8 +178,8 @@ def build_index(rows: DataFrame, sample_rows: int, leaf_rows: int) -> Index:
 
     filed = rows.mapInArrow(file, f"id {rows.schema['id'].dataType.simpleString()}, label {rows.schema['label'].dataType.simpleString()}, "
                                   "vector array<double>, leaf long, part long")
-    parts = spark.createDataFrame([(leaf, part) for leaf, size in enumerate(sizes) for part in range(size)], "leaf long, part long")
-    return Index(filed, parts, tree, sample, picked["label"].to_numpy(), picked["id"])
+    leaves = spark.createDataFrame([(leaf, size) for leaf, size in enumerate(sizes) if size], "leaf long, parts long")
+    return Index(filed, leaves, tree, sample, picked["label"].to_numpy(), picked["id"])
 
 
 def floor_of_sample(scores: np.ndarray, k: int) -> np.ndarray:
@@ -195,7 +195,9 @@ def search(index: Index, anchors: DataFrame, schema: str, visit, compare) -> Dat
             yield batch.take(pa.array(anchor)).append_column("leaf", pa.array(leaf))
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in anchors.schema)
-    sent = anchors.mapInArrow(travel, f"{fields}, leaf long").join(F.broadcast(index.parts), "leaf")
+    # There are no more leaves than sampled rows.
+    sent = (anchors.mapInArrow(travel, f"{fields}, leaf long").join(F.broadcast(index.leaves), "leaf")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
     return sent.groupBy("leaf", "part").cogroup(index.rows.groupBy("leaf", "part")).applyInArrow(compare, schema)
 
 

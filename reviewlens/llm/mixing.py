@@ -51,19 +51,19 @@ def source_targets(sized: DataFrame, schedules: tuple[Schedule, ...] = DEFAULT_S
     """
     weights = F.array(*(F.lit(float(s.weight)) for s in schedules))
     slopes = F.array(*(F.lit(float(s.slope)) for s in schedules))
-    turn = F.pmod(F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1, F.lit(len(schedules)))
     sources = (sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_docs"))
-               .withColumn("turn", turn)
+               .withColumn("place", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
+               .withColumn("turn", F.pmod("place", F.lit(len(schedules))))
                .withColumn("weight", F.get(weights, F.col("turn"))).withColumn("slope", F.get(slopes, F.col("turn")))
                .withColumn("limit", (max_repeats * F.col("source_size")).cast("double"))
                .withColumn("fills_at", F.col("limit") / F.col("weight")))
     everything = Window.partitionBy()
-    filled = Window.orderBy("fills_at", F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    filled = Window.orderBy("fills_at", "place").rowsBetween(Window.unboundedPreceding, -1)
     level = ((total_share * F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(filled), F.lit(0.0)))
              / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(filled), F.lit(0.0))))
     # The first source that its own level does not fill has the level of all that are left.
     return (sources.withColumn("own_level", level)
-            .withColumn("level", F.min(F.when(F.col("own_level") <= F.col("fills_at"), F.struct("fills_at", "own_level")))
+            .withColumn("level", F.min(F.when(F.col("own_level") <= F.col("fills_at"), F.struct("fills_at", "place", "own_level")))
                         .over(everything)["own_level"])
             .withColumn("target", F.coalesce(F.least("limit", F.col("level") * F.col("weight")), F.col("limit")))
             .select("source", "source_size", "source_docs", "target", "slope"))

@@ -74,7 +74,7 @@ def _digits(value: Column) -> Column:
 
 def base_spans(text: Column) -> Column:
     """Valid spans of the four exact kinds, by kind and then by start."""
-    octet = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+    octet = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
     n_digits = {"card": (16, 19), "phone": (8, 15)}
     valid = {
         "email": lambda x: F.lit(True),
