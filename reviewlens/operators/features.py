@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from reviewlens.functions.columns import NEGATIVE, NEUTRAL, POSITIVE, signed_sentiment, utc_instant
 from reviewlens.functions.ordering import ordered_positions
+from reviewlens.functions.selection import is_among_first
 from reviewlens.operators.reviews import SIGNED_SQL
 from reviewlens.schemas import MODEL_FEATURES
 
@@ -116,34 +117,31 @@ def stratified_quotas(class_counts: dict, test_size: float = 0.25) -> dict:
 def stratified_split(features: DataFrame, test_size: float = 0.25, seed: int = 42) -> DataFrame:
     """Seeded split with exact per-class test quotas.
 
-    Within each class the rows with the smallest seeded hash of their id are
-    the test rows; ranks come from ``ordered_positions``, so even a class
-    holding most rows is ranked without one task holding it.
+    The test rows of a class are those with the smallest seeded hash of their
+    id, so the choice does not depend on row order or partitioning.
     """
     rows = labelled_rows(features).select("recommendation_id", "voted_up")
     counts = {r["voted_up"]: r["n"] for r in rows.groupBy("voted_up")
               .agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not counts:
-        return rows.withColumn("split", F.lit(None).cast("string"))
-    quotas = stratified_quotas(counts, test_size)
-    hashed = rows.withColumn("_h", F.xxhash64(F.lit(seed), F.col("recommendation_id")))
-    ranked = ordered_positions(hashed, ["voted_up"], [F.col("_h").asc(), F.col("recommendation_id").asc()])
-    quota = F.lit(None).cast("long")
-    for c, q in quotas.items():
-        quota = F.when(F.col("voted_up") == F.lit(c), F.lit(q)).otherwise(quota)
-    return ranked.select("recommendation_id", "voted_up",
-                         F.when(F.col("position") <= quota, "test").otherwise("train").alias("split"))
+    drawn = F.xxhash64(F.lit(seed), F.col("recommendation_id"))
+    in_test = F.lit(False)
+    for verdict, quota in stratified_quotas(counts, test_size).items():
+        of_class = F.col("voted_up") == F.lit(verdict)
+        first = is_among_first(rows.where(of_class), drawn, "recommendation_id", quota, shift=50)
+        in_test = F.when(of_class, first).otherwise(in_test)
+    return rows.withColumn("split", F.when(in_test, "test").otherwise("train"))
 
 
 def temporal_split(features: DataFrame, train_fraction: float = 0.75) -> DataFrame:
     """The earliest floor(train_fraction * N) rows by creation time train; the rest test."""
     rows = labelled_rows(features).select("recommendation_id", "voted_up", "timestamp_created")
-    n = rows.count()
-    cut = math.floor(train_fraction * n)
-    ranked = ordered_positions(rows, [], [F.col("timestamp_created").asc_nulls_first(),
-                                          F.col("recommendation_id").asc()])
-    return ranked.select("recommendation_id", "voted_up",
-                         F.when(F.col("position") <= F.lit(cut), "train").otherwise("test").alias("split"))
+    in_train = is_among_earliest(rows, math.floor(train_fraction * rows.count()))
+    return rows.select("recommendation_id", "voted_up", F.when(in_train, "train").otherwise("test").alias("split"))
+
+
+def is_among_earliest(rows: DataFrame, n: int) -> F.Column:
+    """Whether a row is one of the first ``n`` by ``timestamp_created`` (an instant, NULL first), then id."""
+    return is_among_first(rows, F.unix_micros("timestamp_created"), "recommendation_id", n, shift=36)
 
 
 def feature_value(name: str) -> F.Column:

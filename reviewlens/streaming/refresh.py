@@ -26,6 +26,7 @@ it reads a table, so reports and batch ingests see the streamed rows.
 from __future__ import annotations
 
 import zlib
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ from reviewlens.operators import ingest as ops
 from reviewlens.operators import sentiment
 from reviewlens.operators.reviews import has_text
 from reviewlens.plans.refresh import append_new_games, score_unscored
+from reviewlens.plans.sentiment import store_scorer
 from reviewlens.schemas import LANDED_PAGES, REVIEW_PAGE, REVIEWS, STREAMED_AUTHORS, STREAMED_REVIEWS
 from reviewlens.session import configure
 from reviewlens.sources.tables import Store, table_path
@@ -54,16 +56,21 @@ class StreamingRefresh:
     """Ingest and score pages from a landing folder into the store at ``location``."""
 
     def __init__(self, spark: SparkSession, location: str, now: str, load_classifier=None,
-                 max_reviews: int | None = 2000, language: str = "english"):
+                 max_reviews: int | None = 2000, language: str = "english", batch_size: int = 32,
+                 piece_chars: int | None = None):
         self.spark = configure(spark)
         self.location = location
         self.store = Store(spark, location)
         self.now = now
-        self.load_classifier = load_classifier
+        self.user_model = {"load_classifier": load_classifier, "batch_size": batch_size, "piece_chars": piece_chars}
         self.max_reviews = max_reviews
         self.language = language
         self.source = "0"
 
+    @cached_property
+    def scorer(self) -> sentiment.Scorer:
+        return store_scorer(self.spark, self.location, **self.user_model)
+
     def streamed_reviews(self) -> DataFrame:
         """The streamed reviews that are not among the stored ones."""
         rows = self.store.streamed_occurrences()
@@ -140,7 +147,7 @@ class StreamingRefresh:
                 .join(self.store.stored("review_scores").select("recommendation_id"),
                       "recommendation_id", "left_anti")
                 .select(occurrence.alias("recommendation_id"), "review_text"))
-        scored = sentiment.stamp_scores(sentiment.score_sentiment(todo, self.load_classifier), self.now)
+        scored = sentiment.stamp_scores(self.scorer.scores(todo), self.now)
         known = kept.select(occurrence.alias("_occurrence"), *SCORE).unionByName(
             scored.withColumnRenamed("recommendation_id", "_occurrence"))
         return reviews.withColumn("_occurrence", occurrence).join(known, "_occurrence", "left").drop("_occurrence")
@@ -148,7 +155,7 @@ class StreamingRefresh:
     def start(self, landing: str, checkpoint: str, available_now: bool = True,
               max_files_per_trigger: int | None = 1000, glob: str | None = None) -> StreamingQuery:
         """Score what the store has not scored yet, then stream the pages of ``landing``."""
-        score_unscored(self.spark, self.location, self.now, self.load_classifier)
+        score_unscored(self.spark, self.location, self.now, self.scorer)
         # Epochs count from zero for every checkpoint, so its name tells two streams apart.
         self.source = f"{zlib.crc32(checkpoint.encode()):08x}"
         reader = self.spark.readStream.schema(REVIEW_PAGE)
