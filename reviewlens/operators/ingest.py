@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from reviewlens.functions.columns import bool_to_flag, utc_text
 from reviewlens.schemas import REVIEWS
 
-# Fields a stored review cannot do without, in the order they are checked.
-REQUIRED_FIELDS = ("recommendationid", "author", "steamid", "timestamp_created", "timestamp_updated")
-
 ARRIVAL = ("run_id", "page_no", "position")
 
 
@@ -36,6 +33,16 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.repartition("run_id").dropDuplicates(["run_id", "page_no"])
 
 
+def _is_bad_page() -> F.Column:
+    """A page without reviews or success: it is dropped and ends its pull."""
+    return ((F.col("success") != 1) | F.col("success").isNull() | F.col("reviews").isNull() | (F.size("reviews") == 0))
+
+
+def _is_last_page() -> F.Column:
+    """A page that leads nowhere: it is kept and ends its pull."""
+    return F.col("cursor").isNull() | (F.col("cursor") == F.col("request_cursor"))
+
+
 def accepted_occurrences(pages: DataFrame, max_reviews: int | None = 2000,
                          language: str = "english") -> DataFrame:
     """Apply each pull's stop rules, language filter and cap (None: no cap).
@@ -44,9 +51,7 @@ def accepted_occurrences(pages: DataFrame, max_reviews: int | None = 2000,
     position, recommendationid`` and the element itself as ``review``.
     """
     p = distinct_pages(pages)
-    bad = ((F.col("success") != 1) | F.col("success").isNull()
-           | F.col("reviews").isNull() | (F.size("reviews") == 0))
-    last = F.col("cursor").isNull() | (F.col("cursor") == F.col("request_cursor"))
+    bad, last = _is_bad_page(), _is_last_page()
     stops = (p.groupBy("run_id")
              .agg(F.min(F.when(bad, F.col("page_no"))).alias("_first_bad"),
                   F.min(F.when(last, F.col("page_no"))).alias("_first_last")))
@@ -77,6 +82,22 @@ def accepted_occurrences(pages: DataFrame, max_reviews: int | None = 2000,
                     F.col("_e.review").alias("review")))
 
 
+def pull_progress(pages: DataFrame, max_reviews: int | None = 2000, language: str = "english") -> DataFrame:
+    """(run_id, appid, finished) of every pull.
+
+    A pull is finished when no page that lands later can change what it
+    delivers: all its pages from 0 on have landed up to one that ends it or
+    fills it up to ``max_reviews``.
+    """
+    wanted = F.when(_is_bad_page(), 0).otherwise(F.size(F.filter("reviews", lambda r: r["language"] == F.lit(language))))
+    so_far = Window.partitionBy("run_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    enough = F.lit(False) if max_reviews is None else F.sum("_wanted").over(so_far) >= max_reviews
+    return (distinct_pages(pages).where("page_no >= 0")
+            .select("run_id", "appid", "page_no", wanted.alias("_wanted"), (_is_bad_page() | _is_last_page()).alias("_ends"))
+            .withColumn("_done", (F.count(F.lit(1)).over(so_far) == F.col("page_no") + 1) & (F.col("_ends") | enough))
+            .groupBy("run_id").agg(F.min("appid").alias("appid"), F.coalesce(F.bool_or("_done"), F.lit(False)).alias("finished")))
+
+
 def accepted_page_reviews(pages: DataFrame, max_reviews: int = 2000,
                           language: str = "english") -> DataFrame:
     return accepted_occurrences(pages, max_reviews, language).select(

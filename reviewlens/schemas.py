@@ -104,6 +104,9 @@ _PULL_GROUP = _struct("pull_group bigint")
 STREAMED_REVIEWS = StructType([
     *REVIEWS.fields, *_ARRIVAL.fields,
     *[f for f in REVIEW_SCORES.fields if f.name != "recommendation_id"], *_PULL_GROUP.fields])
+# Where the reviews came from that were moved from the stream to the stored tables.
+SETTLED_ARRIVALS = StructType([
+    *_struct("recommendation_id string").fields, *_ARRIVAL.fields, *_struct("scored boolean").fields])
 STREAMED_AUTHORS = StructType([*REVIEWERS.fields, *_ARRIVAL.fields, *_PULL_GROUP.fields])
 LANDED_PAGES = StructType([*REVIEW_PAGE.fields, *_struct("landed_at string, pull_group bigint, epoch string").fields])
 

@@ -7,7 +7,9 @@ filters (for example one game's ``appid``) down to the Parquet scan.
 Reviews that arrive as a stream are kept apart from the stored tables, in
 ``streamed_reviews`` and ``streamed_authors``, because a page that lands late
 can still withdraw them. ``Store.table`` combines both, so every reader sees
-the streamed rows; ``Store.stored`` gives the stored rows alone.
+the streamed rows; ``Store.stored`` gives the stored rows alone. Reviews of
+finished pulls are moved to the stored tables in time. While a move is under
+way its rows lie in ``settling`` and count instead of all copies elsewhere.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import ingest
-from reviewlens.schemas import STORED_SCHEMAS, STREAMED_AUTHORS, STREAMED_REVIEWS
+from reviewlens.schemas import SETTLED_ARRIVALS, STORED_SCHEMAS, STREAMED_AUTHORS, STREAMED_REVIEWS
 from reviewlens.session import configure
 
 STORED_TABLES = ("games", "reviewers", "reviews", "review_scores")
@@ -100,17 +102,28 @@ class Store:
         """Latest author counts per group of pulls; None without a stream."""
         return self._streamed("streamed_authors", STREAMED_AUTHORS, "steamid")
 
+    def settling(self) -> DataFrame | None:
+        """Streamed reviews on their way to the stored tables; None when no move is under way."""
+        return self._streamed("settling", STREAMED_REVIEWS, "recommendation_id")
+
+    def settled_arrivals(self) -> DataFrame | None:
+        """The arrival that each settled review was taken from; None before the first move."""
+        return self._streamed("settled_arrivals", SETTLED_ARRIVALS, "recommendation_id")
+
     def table(self, name: str) -> DataFrame:
         """The current rows of a table: the stored ones and those streamed since."""
         stored = self.stored(name)
         if name in ("reviews", "review_scores"):
-            streamed = self.streamed_occurrences()
-            if streamed is None:
-                return stored
-            first = ingest.first_arrivals(streamed)
-            if name == "review_scores":
-                first = first.filter(F.col("scored_at").isNotNull())
-            return stored.unionByName(first.select(*stored.columns))
+            def of_table(rows: DataFrame) -> DataFrame:
+                return (rows.filter(F.col("scored_at").isNotNull()) if name == "review_scores" else rows).select(*stored.columns)
+
+            streamed, settling = self.streamed_occurrences(), self.settling()
+            if streamed is not None:
+                stored = stored.unionByName(of_table(ingest.first_arrivals(streamed)))
+            if settling is not None:
+                moving = of_table(settling)
+                stored = stored.join(moving.select("recommendation_id"), "recommendation_id", "left_anti").unionByName(moving)
+            return stored
         if name == "reviewers":
             authors = self.streamed_authors()
             if authors is not None:

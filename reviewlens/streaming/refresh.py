@@ -21,10 +21,13 @@ mended by the replay of the epoch. Groups without new pages are neither read
 nor written: the cost of a batch follows its own pulls, not what was streamed
 before. ``Store`` picks the first arrival of each review over all groups when
 it reads a table, so reports and batch ingests see the streamed rows.
+
+``settle`` moves the reviews of finished pulls into the stored tables.
 """
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from functools import cached_property
 
@@ -38,8 +41,9 @@ from reviewlens.operators import sentiment
 from reviewlens.operators.reviews import has_text
 from reviewlens.plans.refresh import append_new_games, score_unscored
 from reviewlens.plans.sentiment import store_scorer
-from reviewlens.schemas import LANDED_PAGES, REVIEW_PAGE, REVIEWS, STREAMED_AUTHORS, STREAMED_REVIEWS
-from reviewlens.session import configure
+from reviewlens.schemas import LANDED_PAGES, REVIEW_PAGE, REVIEWS, SETTLED_ARRIVALS, STREAMED_AUTHORS, STREAMED_REVIEWS
+from reviewlens.session import configure, scratch_path
+from reviewlens.sources.store import append_rows, rename, replace_table
 from reviewlens.sources.tables import Store, table_path
 
 #: Pulls with consecutive ids that share a partition: at most about 200,000 capped reviews.
@@ -79,7 +83,11 @@ class StreamingRefresh:
         return ops.first_arrivals(rows).select(*ops.REVIEW_COLUMNS)
 
     def daily_counts(self) -> DataFrame:
-        return daily_counts(self.streamed_reviews())
+        """Reviews per game and day that the stream has brought, settled ones included."""
+        new, settled = self.streamed_reviews(), self.store.settled_arrivals()
+        if settled is not None:
+            new = new.unionByName(self.store.stored("reviews").join(settled, "recommendation_id", "left_semi").select(*ops.REVIEW_COLUMNS))
+        return daily_counts(new)
 
     def _replace_groups(self, rows: DataFrame, groups: DataFrame, table: str, schema) -> None:
         """Replace the partitions of ``groups`` by ``rows``; a group without rows keeps a marker row."""
@@ -91,6 +99,7 @@ class StreamingRefresh:
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         """Fold one micro-batch of landed pages into the store; replaying an epoch changes nothing."""
         spark = self.spark
+        self._finish_move()
         batch = with_group(batch)
         # One number per hundred pulls of the batch; they prune the partitions read below.
         touched = [row[GROUP] for row in batch.select(GROUP).distinct().collect()]
@@ -107,6 +116,7 @@ class StreamingRefresh:
         accepted = ops.accepted_occurrences(pages.select(*REVIEW_PAGE.fieldNames()),
                                             self.max_reviews, self.language)
         normalized = with_group(ops.normalized_page_reviews(accepted)).persist()
+        self._take_back(normalized)
         reviews = self._with_scores(self._not_stored(normalized), touched)
         self._replace_groups(reviews, groups, "streamed_reviews", STREAMED_REVIEWS)
 
@@ -119,6 +129,83 @@ class StreamingRefresh:
         normalized.unpersist()
         append_new_games(spark, self.location, batch, self.now)
 
+    def pull_status(self) -> DataFrame:
+        """(run_id, appid, finished, settled, waiting): each landed pull and its new reviews, stored or still streamed."""
+        pages = self.spark.read.schema(LANDED_PAGES).parquet(table_path(self.location, "landed_pages"))
+        pulls = ops.pull_progress(pages, self.max_reviews, self.language)
+        waiting = ops.first_arrivals(self.store.streamed_occurrences())
+        status = pulls.join(waiting.groupBy("run_id").agg(F.count(F.lit(1)).alias("waiting")), "run_id", "left")
+        settled = self.store.settled_arrivals()
+        if settled is None:
+            settled = self.spark.createDataFrame([], SETTLED_ARRIVALS)
+        stored = ops.first_arrivals(settled).join(waiting.select("recommendation_id"), "recommendation_id", "left_anti")
+        status = status.join(stored.groupBy("run_id").agg(F.count(F.lit(1)).alias("settled")), "run_id", "left")
+        return status.select("run_id", "appid", "finished", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("settled", "waiting")))
+
+    def settle(self) -> DataFrame:
+        """Move the reviews of finished pulls, with their scores, into the stored tables; returns ``pull_status``.
+
+        Do not run it beside a running stream. The rows to move are first
+        written as ``settling``; from then on they count instead of all
+        copies, and every later step can be repeated. So a move that is cut off
+        changes no report, and the next one, or the next batch, ends it.
+        """
+        self._finish_move()
+        streamed = self.store.streamed_occurrences()
+        if streamed is not None:
+            pages = self.spark.read.schema(LANDED_PAGES).parquet(table_path(self.location, "landed_pages"))
+            finished = ops.pull_progress(pages, self.max_reviews, self.language).where("finished")
+            moving = ops.first_arrivals(streamed).join(finished, "run_id", "left_semi").select(*STREAMED_REVIEWS.fieldNames())
+            staging = table_path(self.location, f"settling-{uuid.uuid4().hex}")
+            moving.write.parquet(staging)
+            rename(self.spark, staging, table_path(self.location, "settling"))
+            self._finish_move()
+        return self.pull_status()
+
+    def _finish_move(self) -> None:
+        """Carry out the steps of a move that are still missing."""
+        moving = self.store.settling()
+        if moving is None:
+            return
+        spark, location, key = self.spark, self.location, "recommendation_id"
+        for table, rows in (("reviews", moving), ("review_scores", moving.where("scored_at is not null"))):
+            stored = self.store.stored(table)
+            append_rows(rows.select(*stored.columns).join(stored.select(key), key, "left_anti").select(*stored.columns),
+                        location, table, scratch_path(spark, "settling"))
+        arrivals = moving.select(key, *ops.ARRIVAL, F.col("scored_at").isNotNull().alias("scored"))
+        known = self.store.settled_arrivals()
+        if known is not None:
+            arrivals = arrivals.join(known, [key, *ops.ARRIVAL], "left_anti")
+        append_rows(arrivals, location, "settled_arrivals", scratch_path(spark, "settling"))
+        streamed = self.store.streamed_occurrences()
+        groups = streamed.join(moving, key, "left_semi").select(GROUP).distinct()
+        touched = [row[GROUP] for row in groups.collect()]  # one number per hundred pulls
+        if touched:
+            left = streamed.where(F.col(GROUP).isin(touched)).join(moving, key, "left_anti")
+            self._replace_groups(left, spark.createDataFrame([(g,) for g in touched], f"{GROUP} bigint"), "streamed_reviews", STREAMED_REVIEWS)
+        source = table_path(location, "settling")
+        rename(spark, source, f"{source}.done-{uuid.uuid4().hex}")
+
+    def _take_back(self, normalized: DataFrame) -> None:
+        """Remove settled reviews from the stored tables of which ``normalized`` has an earlier arrival.
+
+        That happens when a pull with a lower number lands late. The review then
+        belongs to that pull and is streamed like any other.
+        """
+        settled, key = self.store.settled_arrivals(), "recommendation_id"
+        if settled is None:
+            return
+        arrival = F.struct(*ops.ARRIVAL)
+        earlier = normalized.groupBy(key).agg(F.min(arrival).alias("_new"))
+        taken = (settled.groupBy(key).agg(F.min(arrival).alias("_old"), F.bool_or("scored").alias("scored"))
+                 .join(earlier, key).where("_new < _old").join(self.store.stored("reviews"), key, "left_semi")
+                 .select(key, "scored").checkpoint())
+        if taken.isEmpty():
+            return
+        # Scores first: as long as the review is there, a repeated batch finds it again.
+        for table, rows in (("review_scores", taken.where("scored")), ("reviews", taken)):
+            replace_table(self.store.stored(table).join(rows, key, "left_anti"), self.location, table)
+
     def _not_stored(self, normalized: DataFrame) -> DataFrame:
         """First arrival of each id per group, without the ids of the stored reviews.
 
