@@ -84,17 +84,3 @@ def ordered_positions(
     out_cols += [(F.col(f"{la}._lsum_{c}") + F.col(f"{oa}._before_{c}")).alias(f"{c}_running")
                  for c in sum_cols]
     return joined.select(*out_cols)
-
-
-def ntile_of(position: Column, size: Column, tiles: int) -> Column:
-    """SQL NTILE from a 1-based position and the group size.
-
-    The first ``size % tiles`` tiles hold one row more than the others.
-    """
-    q = F.floor(size / F.lit(tiles)).cast("long")
-    r = (size % F.lit(tiles)).cast("long")
-    big = q + F.lit(1)
-    in_big = position <= big * r
-    return F.when(in_big, F.floor((position - F.lit(1)) / big) + F.lit(1)).otherwise(
-        r + F.floor((position - big * r - F.lit(1)) / F.greatest(q, F.lit(1))) + F.lit(1)
-    ).cast("int")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import hours, pct, rounded, signed_sentiment, utc_day
 from reviewlens.operators.reports import DEFAULT_PIVOT_DATE, _as_date, _period
+from reviewlens.operators.daily import mean
 from reviewlens.operators.reviews import DAY_SQL, SIGNED_SQL, with_scores
 
 
@@ -64,14 +65,10 @@ def game_overview(reviews: DataFrame, scores: DataFrame) -> DataFrame:
     return agg.withColumn("sentiment_word", sentiment_word(F.col("avg_sentiment")))
 
 
-def daily_activity(reviews: DataFrame, scores: DataFrame) -> DataFrame:
+def daily_activity(totals: DataFrame) -> DataFrame:
     """Per game and observed day: volume, sentiment, recommend rate, 7-row rolling volume."""
-    daily = (_signed_base(reviews, scores)
-             .withColumn("day", utc_day("timestamp_created"))
-             .groupBy("appid", "day")
-             .agg(_count().alias("review_count"),
-                  F.avg("sentiment_signed").alias("avg_sentiment"),
-                  F.avg("voted_up").alias("recommend_rate")))
+    daily = totals.select("appid", "day", "review_count", mean("signed").alias("avg_sentiment"),
+                          mean("verdict").alias("recommend_rate"))
     w = Window.partitionBy("appid").orderBy("day").rowsBetween(-6, 0)
     return daily.withColumn("rolling_7d_volume", F.avg("review_count").over(w))
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import pct, rounded, signed_sentiment, utc_day, week_start
-from reviewlens.functions.ordering import ntile_of, ordered_positions
+from reviewlens.functions.selection import texts_at_ranks
+from reviewlens.operators.daily import added_up, mean
 from reviewlens.operators.reviews import DAY_SQL, with_scores
 
 DEFAULT_PIVOT_DATE = "2024-01-19"
@@ -57,16 +58,19 @@ def pivot_comparison(reviews: DataFrame, scores: DataFrame,
     )
 
 
-def _daily(reviews: DataFrame) -> DataFrame:
+def _daily(reviews: DataFrame, totals: DataFrame | None) -> DataFrame:
+    """Volume and recommend rate per game and day, from stored totals where there are some."""
+    if totals is not None:
+        return totals.select("appid", "day", "review_count", mean("verdict").alias("rate"))
     return (reviews.select("appid", utc_day("timestamp_created").alias("day"), "voted_up")
             .groupBy("appid", "day")
             .agg(F.count(F.lit(1)).alias("review_count"), F.avg("voted_up").alias("rate")))
 
 
-def rolling_7d(reviews: DataFrame) -> DataFrame:
+def rolling_7d(reviews: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Daily volume and recommend rate with trailing means over 7 observed days."""
     w = Window.partitionBy("appid").orderBy("day").rowsBetween(-6, 0)
-    return _daily(reviews).select(
+    return _daily(reviews, totals).select(
         "appid", "day", "review_count",
         F.round(F.avg("review_count").over(w), 1).alias("rolling_7d_avg_reviews"),
         pct(F.col("rate"), 1).alias("recommend_pct"),
@@ -77,34 +81,36 @@ def rolling_7d(reviews: DataFrame) -> DataFrame:
 def helpfulness_percentiles(reviews: DataFrame) -> DataFrame:
     """Helpfulness quartile (1 most helpful) and percent rank of every review in its game.
 
-    Positions come from ``ordered_positions`` rather than a window over the
-    whole game, so no task has to hold the largest game.
+    Reviews are counted per game and number of votes. Running sums of these
+    counts give every percent rank, and the quartile of all reviews whose
+    equals in votes share one. Only where a quartile ends among equals does
+    the order of ids matter: there the last id of the quartile is looked up.
     """
-    order = [F.col("votes_up").desc_nulls_last(), F.col("recommendation_id").asc()]
-    ranked = ordered_positions(
-        reviews.select("appid", "recommendation_id", "votes_up", "voted_up"),
-        ["appid"], order)
-    # Rows with more or equal votes end at the last position of the vote value;
-    # everything after it has strictly fewer votes.
-    ties = ranked.groupBy("appid", "votes_up").agg(F.max("position").alias("_last"))
-    sizes = ranked.groupBy("appid").agg(F.count(F.lit(1)).alias("_n"))
-    t = ties.withColumnRenamed("appid", "_t_appid").withColumnRenamed("votes_up", "_t_votes")
-    on = (ranked["appid"] == t["_t_appid"]) & ranked["votes_up"].eqNullSafe(t["_t_votes"])
-    joined = ranked.join(t, on, "inner").join(sizes, "appid")
-    fewer = F.col("_n") - F.col("_last")
-    rank = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(
-        F.round(fewer / (F.col("_n") - F.lit(1)), 3))
-    return joined.select(
+    votes = F.coalesce("votes_up", F.lit(-2 ** 63))
+    rows = reviews.select("appid", "recommendation_id", "votes_up", "voted_up", votes.alias("_votes"))
+    more = Window.partitionBy("appid").orderBy(F.desc("_votes")).rowsBetween(Window.unboundedPreceding, -1)
+    n = F.sum("_same").over(Window.partitionBy("appid"))
+    ends = F.array(*[F.expr(f"{t} * (_n div 4) + least({t}, _n % 4)") for t in (1, 2, 3)])
+    values = (rows.groupBy("appid", "_votes").agg(F.count(F.lit(1)).alias("_same"))
+              .select("appid", "_votes", "_same", F.coalesce(F.sum("_same").over(more), F.lit(0)).alias("_before"), n.alias("_n"))
+              .withColumn("_ends", F.transform(ends, lambda e: e - F.col("_before"))).checkpoint())
+    inside = (values.select("appid", "_votes", F.explode(F.array_distinct(F.filter(
+        "_ends", lambda e: (e > 0) & (e < F.col("_same"))))).alias("rank")))
+    borders = (texts_at_ranks(rows, ["appid", "_votes"], "recommendation_id", inside)
+               .groupBy("appid", "_votes").agg(F.collect_list("recommendation_id").alias("_borders")))
+    past = F.size(F.filter("_ends", lambda e: e <= 0))
+    passed = F.coalesce(F.size(F.filter("_borders", lambda b: F.col("recommendation_id") > b)), F.lit(0))
+    fewer = F.col("_n") - F.col("_before") - F.col("_same")
+    rank = F.when(F.col("_n") <= 1, 0.0).otherwise(F.round(fewer / (F.col("_n") - 1), 3))
+    return rows.join(values.join(borders, ["appid", "_votes"], "left"), ["appid", "_votes"]).select(
         "appid", "recommendation_id", "votes_up", "voted_up",
-        ntile_of(F.col("position"), F.col("_n"), 4).alias("helpfulness_quartile"),
-        rank.cast("double").alias("percentile_rank"),
-    )
+        (1 + past + passed).cast("int").alias("helpfulness_quartile"), rank.alias("percentile_rank"))
 
 
-def day_over_day(reviews: DataFrame) -> DataFrame:
+def day_over_day(reviews: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Change in daily volume from the previous day that has reviews."""
     w = Window.partitionBy("appid").orderBy("day")
-    d = _daily(reviews).select("appid", "day", "review_count",
+    d = _daily(reviews, totals).select("appid", "day", "review_count",
                                F.lag("review_count").over(w).alias("_prev"))
     change = F.col("review_count") - F.col("_prev")
     return d.select(
@@ -132,8 +138,7 @@ def playtime_buckets(reviews: DataFrame) -> DataFrame:
                  F.round(F.avg("votes_up"), 1).alias("avg_helpfulness_votes")))
 
 
-def top_reviewers(reviews: DataFrame, reviewers: DataFrame, n: int = 50,
-                  min_reviews: int = 1) -> DataFrame:
+def top_reviewers(reviews: DataFrame, reviewers: DataFrame, n: int = 50) -> DataFrame:
     """The most prolific stored reviewers across all games.
 
     Reviews are aggregated per author before the join, so the join sees one
@@ -144,8 +149,7 @@ def top_reviewers(reviews: DataFrame, reviewers: DataFrame, n: int = 50,
                   .agg(F.count(F.lit(1)).alias("reviews_in_dataset"),
                        pct(F.avg("voted_up"), 1).alias("recommend_pct"),
                        F.round(F.avg("votes_up"), 1).alias("avg_helpfulness_votes")))
-    joined = (per_author.join(reviewers.select("steamid", "num_games_owned"), "steamid")
-              .filter(F.col("reviews_in_dataset") >= min_reviews))
+    joined = per_author.join(reviewers.select("steamid", "num_games_owned"), "steamid")
     order = [F.col("reviews_in_dataset").desc(),
              F.col("avg_helpfulness_votes").desc_nulls_last(),
              F.col("steamid").asc()]
@@ -168,17 +172,21 @@ def sentiment_vs_verdict(reviews: DataFrame, scores: DataFrame) -> DataFrame:
         .alias("pct_within_sentiment"))
 
 
-def weekly_trend(reviews: DataFrame, scores: DataFrame, first_day: str = "monday") -> DataFrame:
+def weekly_trend(reviews: DataFrame, scores: DataFrame, first_day: str = "monday", totals: DataFrame | None = None) -> DataFrame:
     """Weekly volume, recommend rate and mean confidence; weeks start Monday or Sunday."""
+    if totals is not None:
+        weeks = added_up(totals, "appid", week_start("day", first_day).alias("week_start"))
+        return weeks.select("appid", "week_start", "review_count", pct(mean("verdict"), 1).alias("recommend_pct"),
+                            rounded(mean("confidence"), 3).alias("avg_sentiment_confidence"))
     base = with_scores(reviews, scores).select(
         "appid", "voted_up", "sentiment_score",
         week_start(utc_day("timestamp_created"), first_day).alias("week_start"))
     return base.groupBy("appid", "week_start").agg(*_opinion_aggs())
 
 
-def weekly_trend_sunday(reviews: DataFrame, scores: DataFrame) -> DataFrame:
+def weekly_trend_sunday(reviews: DataFrame, scores: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """The warehouse form of the weekly trend, with weeks starting on Sunday."""
-    return weekly_trend(reviews, scores, "sunday")
+    return weekly_trend(reviews, scores, "sunday", totals)
 
 
 REPORTS = (

@@ -13,20 +13,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.columns import signed_sentiment, utc_day
-from reviewlens.operators.reviews import DAY_SQL, SIGNED_SQL, with_scores
+from reviewlens.operators.daily import mean
+from reviewlens.operators.reviews import DAY_SQL, SIGNED_SQL
 
 VOLUME, SENTIMENT = "volume", "sentiment"
 
 
-def daily_series(reviews: DataFrame, scores: DataFrame) -> DataFrame:
+def daily_series(totals: DataFrame) -> DataFrame:
     """Dense daily volume and mean signed sentiment from each game's first to last review day."""
-    daily = (with_scores(reviews, scores)
-             .select("appid", utc_day("timestamp_created").alias("day"),
-                     signed_sentiment().alias("signed"))
-             .filter(F.col("day").isNotNull())
-             .groupBy("appid", "day")
-             .agg(F.count(F.lit(1)).alias("review_count"), F.avg("signed").alias("avg_sentiment")))
+    daily = (totals.filter(F.col("day").isNotNull())
+             .select("appid", "day", "review_count", mean("signed").alias("avg_sentiment")))
     spans = daily.groupBy("appid").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
     calendar = spans.select("appid", F.explode(F.sequence("_first", "_last")).alias("day"))
     return (calendar.join(daily, ["appid", "day"], "left")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import dashboard as ops
 from reviewlens.operators.reports import DEFAULT_PIVOT_DATE
+from reviewlens.plans.daily import totals_of
 from reviewlens.sources.tables import open_store
 
 
@@ -25,8 +26,7 @@ def game_overview(spark: SparkSession, location: str) -> DataFrame:
 
 
 def daily_activity(spark: SparkSession, location: str) -> DataFrame:
-    s = open_store(spark, location)
-    return ops.daily_activity(s.reviews, s.review_scores)
+    return ops.daily_activity(totals_of(open_store(spark, location)))
 
 
 def pivot_signed_summary(spark: SparkSession, location: str,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import reports as ops
 from reviewlens.operators import reviews as base
+from reviewlens.plans.daily import current_totals
 from reviewlens.sources.tables import open_store
 
 
@@ -27,7 +28,8 @@ def pivot_comparison(spark: SparkSession, location: str,
 
 
 def rolling_7d(spark: SparkSession, location: str) -> DataFrame:
-    return ops.rolling_7d(open_store(spark, location).reviews)
+    s = open_store(spark, location)
+    return ops.rolling_7d(s.reviews, current_totals(s))
 
 
 def helpfulness_percentiles(spark: SparkSession, location: str) -> DataFrame:
@@ -35,7 +37,8 @@ def helpfulness_percentiles(spark: SparkSession, location: str) -> DataFrame:
 
 
 def day_over_day(spark: SparkSession, location: str) -> DataFrame:
-    return ops.day_over_day(open_store(spark, location).reviews)
+    s = open_store(spark, location)
+    return ops.day_over_day(s.reviews, current_totals(s))
 
 
 def playtime_buckets(spark: SparkSession, location: str) -> DataFrame:
@@ -54,12 +57,12 @@ def sentiment_vs_verdict(spark: SparkSession, location: str) -> DataFrame:
 
 def weekly_trend(spark: SparkSession, location: str) -> DataFrame:
     s = open_store(spark, location)
-    return ops.weekly_trend(s.reviews, s.review_scores, "monday")
+    return ops.weekly_trend(s.reviews, s.review_scores, "monday", current_totals(s))
 
 
 def weekly_trend_sunday(spark: SparkSession, location: str) -> DataFrame:
     s = open_store(spark, location)
-    return ops.weekly_trend_sunday(s.reviews, s.review_scores)
+    return ops.weekly_trend_sunday(s.reviews, s.review_scores, current_totals(s))
 
 
 def busiest_game(reviews: DataFrame) -> int | None:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import timeseries as ops
+from reviewlens.plans.daily import totals_of
 from reviewlens.sources.tables import open_store
 from reviewlens.session import ship_package
 
 
 def _daily(spark: SparkSession, location: str) -> DataFrame:
-    s = open_store(spark, location)
-    return ops.daily_series(s.reviews, s.review_scores)
+    return ops.daily_series(totals_of(open_store(spark, location)))
 
 
 def _series(spark: SparkSession, location: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -104,6 +105,12 @@ _PULL_GROUP = _struct("pull_group bigint")
 STREAMED_REVIEWS = StructType([
     *REVIEWS.fields, *_ARRIVAL.fields,
     *[f for f in REVIEW_SCORES.fields if f.name != "recommendation_id"], *_PULL_GROUP.fields])
+# Sums per game and day, in partitions of a month (202401 for January 2024).
+DAILY_TOTALS = StructType([
+    StructField("appid", LongType()), StructField("day", DateType()),
+    *_struct("review_count bigint, verdict_count bigint, recommended bigint, confidence_count bigint, confidence_sum double, "
+             "signed_count bigint, signed_sum double, month int").fields])
+
 # Where the reviews came from that were moved from the stream to the stored tables.
 SETTLED_ARRIVALS = StructType([
     *_struct("recommendation_id string").fields, *_ARRIVAL.fields, *_struct("scored boolean").fields])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import edge_store
+from reviewlens.operators.daily import daily_totals
 from reviewlens.operators import dashboard, reports, reviews, timeseries
 from reviewlens.operators.features import build_review_features
 
@@ -113,7 +114,7 @@ def test_features(store):
 
 def test_daily_series_fills_the_calendar(store):
     _, _, r, s = store
-    rows = sorted(timeseries.daily_series(r.filter("appid = 1"), s).collect(), key=lambda x: x.day)
+    rows = sorted(timeseries.daily_series(daily_totals(r.filter("appid = 1"), s)).collect(), key=lambda x: x.day)
     assert [x.review_count for x in rows] == [1, 2, 1, 0, 0, 2]
     assert [x.avg_sentiment for x in rows] == [0.75, -0.75, 0.0, None, None, None]
 
