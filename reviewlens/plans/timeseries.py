@@ -46,11 +46,12 @@ def weekly_pattern_forecast(spark: SparkSession, location: str, horizon: int = 7
 
 
 def time_series_analysis(spark: SparkSession, location: str) -> DataFrame:
-    """All series steps in one job: one row per game, metric and day.
+    """All series steps in one job: one row per game, metric and day, the next seven days included.
 
-    Every day has its value, the parts of the weekly decomposition (NULL for
-    series too short for one), the day's rank if it is one of the game's
-    busiest, and the result of the series' unit-root test.
+    Every past day has its value, the parts of the weekly decomposition (NULL for
+    series too short for one) and the day's rank if it is one of the game's
+    busiest. The days ahead have a forecast with its 95% band instead. All of
+    them have the result of the series' unit-root test.
     """
     ship_package(spark)
     daily = _daily(spark, location).checkpoint()
@@ -58,6 +59,8 @@ def time_series_analysis(spark: SparkSession, location: str) -> DataFrame:
     spikes = ops.spike_days(daily).select("appid", "day", F.col("rank").alias("spike_rank"))
     adf = ops.stationarity_test(series).select("appid", "metric", "adf_stat", "p_value", "is_stationary",
                                                F.col("status").alias("adf_status"))
-    parts = ops.seasonal_decomposition(series).select("appid", "metric", "day", "trend", "seasonal", "resid")
-    return (series.join(parts, ["appid", "metric", "day"], "left")
-            .join(spikes, ["appid", "day"], "left").join(adf, ["appid", "metric"], "left"))
+    parts = ops.seasonal_decomposition(series).checkpoint()
+    ahead = ops.weekly_pattern_forecast(series, parts)
+    return (series.join(parts.select("appid", "metric", "day", "trend", "seasonal", "resid"), ["appid", "metric", "day"], "left")
+            .join(spikes, ["appid", "day"], "left").unionByName(ahead, allowMissingColumns=True)
+            .join(adf, ["appid", "metric"], "left"))

@@ -151,8 +151,9 @@ def test_a_second_ingest_changes_no_table(spark, workdir):
         names = ("games", "reviewers", "reviews", QUARANTINE)
         return {t: sorted(map(str, spark.read.parquet(table_path(store, t)).collect())) for t in names}
 
-    ingest_pages(spark, store, pages, NOW)
+    counts = ingest_pages(spark, store, pages, NOW)
     first = tables()
+    assert [(r.run_id, r.appid, r.pulled, r.failed) for r in counts.pulls.collect()] == [(1, 9, 3, False)]
     assert len(first[QUARANTINE]) == 2 and len(first["games"]) == 4
     again = ingest_pages(spark, store, pages, NOW)
     assert (again.inserted, again.rejected, again.new_games) == (0, 0, 0) and tables() == first

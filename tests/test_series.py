@@ -60,8 +60,10 @@ def test_time_series_job_covers_every_series(spark, data_root):
     store = os.path.join(data_root, "sf0.001")
     out = jobs.time_series_analysis(spark, store).collect()
     daily = jobs.daily_series(spark, store).collect()
-    assert sorted((r.appid, r.day, r.metric) for r in out) == sorted(
+    assert sorted((r.appid, r.day, r.metric) for r in out if r.value is not None) == sorted(
         (r.appid, r.day, m) for r in daily for m in ("volume", "sentiment"))
+    ahead = {(r.appid, r.metric, r.day): r.forecast for r in out if r.value is None}
+    assert ahead == {(r.appid, r.metric, r.day): r.forecast for r in jobs.weekly_pattern_forecast(spark, store).collect()}
     games = {r.appid for r in daily}
     assert {r.appid for r in out if r.spike_rank == 1} == games
     assert any(r.seasonal is not None for r in out)
