@@ -22,11 +22,15 @@ from reviewlens.session import ship_package
 
 #: Elements whose text is never shown as part of the page's text.
 SILENT = {"script", "style", "noscript", "template", "title", "select", "button", "textarea", "svg", "iframe", "object",
-          "math", "canvas", "audio", "video"}
+          "annotation", "annotation-xml", "canvas", "audio", "video"}
+#: Silent elements that pages leave unclosed; the next paragraph, or the end of what holds them, ends them too.
+SOFTLY_SILENT = {"select", "button", "object", "canvas", "audio", "video"}
 #: Elements that run on within a line; every other one starts and ends a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
-          "time", "tt", "u", "var", "wbr"}
+          "time", "tt", "u", "var", "wbr",
+          "math", "mfrac", "mi", "mn", "mo", "mover", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup",
+          "mtext", "munder", "munderover", "semantics"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Paragraph-like elements, which pages often leave unclosed; they hold no landmark open.
 LOOSE = {"p", "li", "dt", "dd", "td", "th", "tr", "option", "h1", "h2", "h3", "h4", "h5", "h6"}
@@ -38,6 +42,11 @@ SURROUNDING_NAMES = {
     "footer", "masthead", "comment", "comments", "disqus", "replies", "share", "sharing", "social", "related",
     "recommended", "newsletter", "subscribe", "signup", "login", "popup", "modal", "overlay", "widget", "pagination"}
 
+#: Those of them that stay what they are within an article, and on an article element. An article's own
+#: sections may well be called login or social-history.
+FOREIGN_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsored", "sponsor", "comment", "comments", "disqus", "replies",
+                 "share", "sharing", "related", "recommended", "newsletter", "subscribe", "signup"}
+
 #: Whole class, id and role names that mark an article; main-menu and the like are no articles.
 ARTICLE_NAMES = {"main", "main-content", "main_content"}
 
@@ -71,6 +80,16 @@ LABELLED_PAGES = (
     "<li><a>+High water</a></li><li><a>+Low water</a></li></ul><p>+Both come twice a day.</p></article><footer>-Imprint</footer>",
     "<div><a>-Log in</a></div><div><a>-Help</a></div><p>+Owls hunt at night and sleep through most of the day in a hollow tree.</p>"
     "<p>+They hear far better than they see, and find mice under snow by ear alone.</p><div><a>-More birds</a></div><div>-Top</div>",
+    "<h1>+Plums</h1><p>+This year the trees along the road to the mill carry more fruit than anyone can remember.</p><p>+Help "
+    "yourself.</p><p>+The owners moved away ten years ago and left the keys and the garden to the whole street.</p><p>+Bring a bag.</p>",
+    "<div>+The choir sings on Friday at eight in the old town hall, and whoever wants to join them is welcome to stay for tea and cake "
+    "and a short talk about the songs.</div>",
+    "<p>+Foxes have moved into the park behind the station and are seen there nearly every evening.</p>",
+    "<div><a>-Start</a></div><h2>+A new roof</h2><p>+The school gets a new roof this summer, six years after the storm that tore off "
+    "the old one.</p><p>+At last.</p><p>+Lessons will be held in the gym until the work is done and the rooms are dry.</p><p>+Good luck."
+    "</p><div><a>-Contact</a></div>",
+    "<div><a>-Home</a> <a>-Shop</a></div><div>+The lighthouse keeper climbs the two hundred steps every night, lights the lamp and writes "
+    "down the weather in a thick green book.</div><div><a>-Imprint</a></div>",
 )
 
 
@@ -93,6 +112,7 @@ class BlockParser(HTMLParser):
         self.opened = 0
         self.articles: dict[int, tuple[int, ...]] = {}  # the surrounding names around each article
         self.silent = self.in_link = self.has_article = False
+        self.depth = 0  # the number of open elements when the silence began
         self.parts: list[str] = []
         self.words = self.linked = 0
 
@@ -121,8 +141,11 @@ class BlockParser(HTMLParser):
         return {n for n, count in words.items() if 2 * count > words[0]}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.silent in SOFTLY_SILENT and (tag in LOOSE and tag != "option" or tag in ("article", "section")):
+            self.silent = False
         if tag in SILENT:
-            self.silent = tag
+            if not self.silent:
+                self.silent, self.depth = tag, len(self.open)
             return
         if tag == "a":
             self.in_link = True
@@ -134,11 +157,12 @@ class BlockParser(HTMLParser):
         if tag in VOID or tag in LOOSE:
             return
         names = {name for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()}
-        article = tag in ("article", "main") or bool(names & ARTICLE_NAMES) and tag != "body"
+        parts = {part for name in names for part in re.split("[_-]+", name)}
         within = any(a for _, _, a, _ in self.open)
+        article = (tag in ("article", "main") and not parts & FOREIGN_NAMES) or bool(names & ARTICLE_NAMES) and tag != "body"
         surrounding = tag in SURROUNDING or tag == "header" and not within
-        named = (not article and tag not in ("html", "body")
-                 and any(part in SURROUNDING_NAMES for name in names for part in re.split("[_-]+", name)))
+        telling = FOREIGN_NAMES if within and tag == "section" else SURROUNDING_NAMES
+        named = not article and tag not in ("html", "body") and bool(parts & telling)
         self.has_article |= article
         self.opened += 1
         if article:
@@ -152,8 +176,12 @@ class BlockParser(HTMLParser):
             self.in_link = False
         elif tag not in INLINE and tag not in SILENT:
             self.end_block()
+            if self.silent in SOFTLY_SILENT and tag in LOOSE:
+                self.silent = False
             for k in range(len(self.open) - 1, -1, -1):
                 if self.open[k][0] == tag:
+                    if self.silent in SOFTLY_SILENT and k < self.depth:
+                        self.silent = False
                     del self.open[k:]
                     break
 

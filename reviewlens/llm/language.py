@@ -45,12 +45,12 @@ def trigram_counts(text: str) -> np.ndarray:
     return total
 
 
-#: Whether each character of the first two planes is a letter; those above hold ideographs.
-_LETTERS = np.array([chr(c).isalpha() for c in range(1 << 17)])
+#: Whether each character is a letter. Planes 2 and 3 hold ideographs, and there are none above.
+_LETTERS = np.array([chr(c).isalpha() for c in range(1 << 18)])
 
 
 def _is_letter(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes < 1 << 17, _LETTERS[np.minimum(codes, (1 << 17) - 1)], True)
+    return (codes < len(_LETTERS)) & _LETTERS[np.minimum(codes, len(_LETTERS) - 1)]
 
 
 @dataclass(frozen=True)

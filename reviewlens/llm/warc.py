@@ -157,8 +157,15 @@ class WarcReader(DataSourceReader):
             if version == b"\r\n":  # between records
                 continue
             head, _ = self.fields(stream)
-            http, http_bytes = self.fields(stream)
-            left, digest, done, chunk = int(head["content-length"]) - http_bytes, hashlib.sha1(), 0, 0
+            http, left = {}, int(head["content-length"])
+            # Captured pages begin with the server's own header; warcinfo, request and other records are data as a whole.
+            if head["warc-type"] in ("response", "revisit") and left and "http" in head.get("content-type", "http"):
+                http, http_bytes = self.fields(stream)
+                left -= http_bytes
+            payload_bytes = http.get("content-length", "") if http else str(left)
+            if not payload_bytes.isdigit():
+                payload_bytes = None if head["warc-type"] == "revisit" else left
+            digest, done, chunk = hashlib.sha1(), 0, 0
             while True:
                 data = stream.read(min(left, self.chunk_bytes))
                 if len(data) < min(left, self.chunk_bytes):
@@ -166,10 +173,10 @@ class WarcReader(DataSourceReader):
                 left -= len(data)
                 done += len(data)
                 digest.update(data)
-                yield {"record_id": head["warc-record-id"].strip("<>"), "record_type": head["warc-type"],
+                yield {"record_id": head.get("warc-record-id", "").strip("<>") or None, "record_type": head["warc-type"],
                        "target_uri": head.get("warc-target-uri"), "refers_to": head.get("warc-refers-to", "").strip("<>") or None,
-                       "payload_bytes": int(http["content-length"]),
-                       "payload_digest": head["warc-payload-digest"].removeprefix("sha1:"), "chunk": chunk,
+                       "payload_bytes": payload_bytes if payload_bytes is None else int(payload_bytes),
+                       "payload_digest": head.get("warc-payload-digest", "").removeprefix("sha1:") or None, "chunk": chunk,
                        "is_last": not left, "data": data if self.with_data else None, "read_bytes": done,
                        "digest": base64.b32encode(digest.digest()).decode()}
                 chunk += 1

@@ -1,6 +1,7 @@
 """Training-data operators against brute-force versions on small made-up rows, odd ones included."""
 
 import collections
+import gzip
 import random
 import re
 import tempfile
@@ -99,6 +100,27 @@ def test_archives_return_chunked_payloads(spark):
         assert max(len(r.data) for r in rows) <= 700
 
 
+def test_standard_archives_are_read(spark):
+    """Records as crawlers write them: without lengths or digests, and others than responses. Made up for the test."""
+    def record(kind, block, *fields):
+        return "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{kind}>", *fields,
+                            f"Content-Length: {len(block)}", "", block, "", ""]).encode()
+
+    folder = tempfile.mkdtemp(prefix="reviewlens-warc-")
+    records = [record("warcinfo", "software: made up\r\n", "Content-Type: application/warc-fields"),
+               record("request", "GET / HTTP/1.1\r\nHost: a\r\n\r\n", "Content-Type: application/http; msgtype=request"),
+               record("response", "HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>hello</p>", "Content-Type: application/http; msgtype=response"),
+               record("revisit", "HTTP/1.1 200 OK\r\n\r\n", "Content-Type: application/http; msgtype=response"),
+               record("metadata", "", "Content-Type: text/plain")]
+    with open(f"{folder}/crawl.warc.gz", "wb") as out:
+        out.write(b"".join(map(gzip.compress, records)))
+    got = {r.record_id: (r.record_type, bytes(r.data), r.payload_bytes) for r in warc.read_archives(spark, folder).collect()}
+    assert got == {"urn:warcinfo": ("warcinfo", b"software: made up\r\n", 19),
+                   "urn:request": ("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", 27),
+                   "urn:response": ("response", b"<p>hello</p>", 12), "urn:revisit": ("revisit", b"", None),
+                   "urn:metadata": ("metadata", b"", 0)}
+
+
 def test_edited_copies_of_test_items_are_found(spark):
     item = " ".join(f"{w} {w}{k}" for k, w in enumerate(VOCABULARY))
     words = item.split()
@@ -241,7 +263,8 @@ def test_documents_without_any_label_stay(spark):
 def test_letters_beyond_the_basic_plane_count():
     for word in ("\U0001e900\U0001e901\U0001e902", "\U000104b0\U000104b1", "\U00010400", "\U00020000"):  # Adlam, Osage, Deseret, Han
         assert language.trigram_counts(word).sum() == len(word)
-    assert language.trigram_counts("\U0001f600 12").sum() == 0
+    for text in ("\U0001f600 12", "\U0001f3f4\U000e0067\U000e007f", "\U000f0001\U00100001"):  # a face, a flag's tags, private use
+        assert language.trigram_counts(text).sum() == 0
 
 
 def test_quotes_lead_to_the_messages_they_repeat(spark):
