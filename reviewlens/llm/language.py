@@ -124,10 +124,11 @@ def learn_languages(labelled: DataFrame, penalty: float = 8.0, smoothing: float
     return LanguageModel(languages, table / table.sum(axis=0), penalty)
 
 
-def with_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` plus ``languages``, an array of (lang, share), largest share first.
+def with_languages(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "languages") -> DataFrame:
+    """``docs`` plus a column ``into``, an array of (lang, share), largest share first.
 
-    NULL texts and texts without a letter have an empty array.
+    NULL texts and texts without a letter have an empty array. A column of
+    ``docs`` that is called like ``into`` is replaced; all others stay.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -137,7 +138,7 @@ def with_languages(docs: DataFrame, model: LanguageModel, text: str = "text") ->
         for batch in batches:
             yield batch.map(lambda t: [{"lang": k, "share": v} for k, v in shared.value.proportions(t).items()])
 
-    return docs.withColumn("languages", mixture(F.coalesce(F.col(text), F.lit(""))))
+    return docs.withColumn(into, mixture(F.coalesce(F.col(text), F.lit(""))))
 
 
 def main_language(languages: Column) -> Column:

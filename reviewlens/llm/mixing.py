@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.llm.columns import free_name, row_digest
 from reviewlens.llm.storage import stored
 from reviewlens.llm.words import word_count
 
@@ -70,7 +71,7 @@ def source_targets(sized: DataFrame, schedules: tuple[Schedule, ...] = DEFAULT_S
 
 
 def mix_documents(docs: DataFrame, schedules: tuple[Schedule, ...] = DEFAULT_SCHEDULES, total_share: float = 1.5,
-                  max_repeats: int = 2, bucket_docs: int = 2000, seed: int = 7) -> DataFrame:
+                  max_repeats: int = 2, bucket_docs: int = 2000, seed: int = 7, carry: tuple[str, ...] = ()) -> DataFrame:
     """Size, target, words taken and training positions of every document, sorted by position.
 
     ``docs`` has doc_id, source and text; NULL text has no words. A source's
@@ -79,14 +80,15 @@ def mix_documents(docs: DataFrame, schedules: tuple[Schedule, ...] = DEFAULT_SCH
     source's target. So whole documents are taken, and a source misses its
     target by half a document at most. ``positions`` holds one moment in
     [0, 1] per time that the document is taken; documents never taken come
-    last. Rows with the same doc_id are documents of their own.
+    last. Rows with the same doc_id are documents of their own, and an empty
+    table stays empty. Of other columns only those named in ``carry`` are returned.
 
     Running totals are taken in buckets of about ``bucket_docs`` documents,
     each starting from the sum of the buckets before it, so a large source
     is spread over many tasks.
     """
     order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text"))
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("_order")),
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("_order"), *carry),
                    "document-sizes")
     targets = stored(source_targets(sized, schedules, total_share, max_repeats), "source-targets")
     n_buckets = F.ceil(F.col("source_docs") / bucket_docs)
@@ -107,5 +109,22 @@ def mix_documents(docs: DataFrame, schedules: tuple[Schedule, ...] = DEFAULT_SCH
             .join(offsets, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_of")))
             .withColumn("positions", positions)
             .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("size") * F.size("positions")).alias("taken"), "positions")
+                    (F.col("size") * F.size("positions")).alias("taken"), "positions", *carry)
             .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id"))
+
+
+def in_training_order(docs: DataFrame, **settings) -> DataFrame:
+    """All columns of ``docs`` and the mix's ``size``, ``source_size``, ``target``, ``taken`` and ``positions``, sorted by position.
+
+    ``settings`` are those of ``mix_documents``, which places the documents
+    without moving their texts; each text then moves once to its place. Where
+    ``docs`` has a column of such a name itself, the mix's gets underscores in front.
+    """
+    key = free_name(docs, "_row")
+    named = docs.withColumn(key, row_digest(docs))
+    mixed = mix_documents(named, carry=(key,), **settings)
+    added = {c: free_name(docs, c) for c in ("size", "source_size", "target", "taken", "positions")}
+    # Equal rows are interchangeable: one of them serves all their places.
+    return (named.dropDuplicates([key]).join(mixed.select(key, *(F.col(c).alias(name) for c, name in added.items())), key)
+            .select(*docs.columns, *added.values())
+            .orderBy(F.get(added["positions"], F.lit(0)).asc_nulls_last(), "doc_id"))

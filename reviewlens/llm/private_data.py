@@ -42,6 +42,14 @@ KINDS = (*BASE_KINDS, *PROPOSALS)
 ANNOUNCING = ("password", "passwd", "pwd", "secret", "token", "key", "apikey", "api_key", "auth", "bearer",
               "email", "mail", "phone", "tel", "call", "fax", "mobile", "ssn", "card", "account")
 
+#: How credentials of well-known issuers begin.
+ISSUED = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "sk-", "sk_", "pk_", "xoxb-", "xoxp-", "npm_", "eyJ")
+
+#: How often each labeler is taken to vote yes on private spans and on others before any span is seen, and how many
+#: spans of either sort that belief weighs: it decides in small corpora and vanishes in large ones.
+EXPECTED_RATES = ((0.5, 0.1), (0.6, 0.05), (0.5, 0.2), (0.5, 0.4), (0.3, 0.01))
+EXPECTED_WEIGHT = 10
+
 #: Characters of context kept before a span.
 CONTEXT = 24
 
@@ -91,14 +99,15 @@ def proposed_spans(text: Column) -> Column:
 
 
 def votes(x: Column) -> list[Column]:
-    """One 0/1 vote per labeler: known value format, announcing word before, assignment or quote before, mixed digits."""
+    """One 0/1 vote per labeler: known value format, announcing word before, assignment or quote before, mixed digits, known issuer."""
     known = (r"^(?:AKIA[0-9A-Z]{16}|[0-9a-f]{16,}|(?:sk|pk|gh[a-z])[_-][A-Za-z0-9_-]{16,}|eyJ[A-Za-z0-9_-]+"
              r"|\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9.\x20-]+|\+.*|.*@.*)$")
     announced = rf"(?i)(?<![a-z])(?:{'|'.join(ANNOUNCING)})[^a-z]{{0,6}}$"
     return [F.regexp_like(x["value"], F.lit(known)).cast("int"),
             F.regexp_like(x["before"], F.lit(announced)).cast("int"),
             F.regexp_like(x["before"], F.lit(r"[=:\"']\s*$")).cast("int"),
-            (F.length(_digits(x["value"])) * 5 >= F.length(x["value"])).cast("int")]
+            (F.length(_digits(x["value"])) * 5 >= F.length(x["value"])).cast("int"),
+            F.regexp_like(x["value"], F.lit(f"^(?:{'|'.join(ISSUED)})")).cast("int")]
 
 
 def shape(x: Column) -> list[Column]:
@@ -130,20 +139,21 @@ class SpanClassifier:
 def estimate_truth(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """The probability that a span with each vote pattern is private, by expectation-maximisation.
 
-    Labelers err independently given the truth. The start is the share of yes
-    votes, which also fixes which of the two classes is the private one.
+    Labelers err independently given the truth. The start is ``EXPECTED_RATES``,
+    which also fix which of the two classes is the private one.
     """
-    truth = {p: (sum(p) + 0.5) / (len(p) + 1) for p in patterns}
+    truth = dict.fromkeys(patterns, 0.0)
+    yes = no = 0.0
     for _ in range(rounds):
-        yes = sum(n * truth[p] for p, n in patterns.items())
-        no = sum(n * (1 - truth[p]) for p, n in patterns.items())
-        rates = [((sum(n * truth[p] * p[j] for p, n in patterns.items()) + 1) / (yes + 2),
-                  (sum(n * (1 - truth[p]) * p[j] for p, n in patterns.items()) + 1) / (no + 2))
-                 for j in range(len(next(iter(patterns))))]
+        rates = [((sum(n * truth[p] * p[j] for p, n in patterns.items()) + EXPECTED_WEIGHT * a) / (yes + EXPECTED_WEIGHT),
+                  (sum(n * (1 - truth[p]) * p[j] for p, n in patterns.items() if no) + EXPECTED_WEIGHT * b) / (no + EXPECTED_WEIGHT))
+                 for j, (a, b) in enumerate(EXPECTED_RATES)]
         for p in patterns:
             odds = math.log((yes + 1) / (no + 1)) + sum(
                 math.log(a / b) if v else math.log((1 - a) / (1 - b)) for v, (a, b) in zip(p, rates, strict=True))
             truth[p] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
+        yes = sum(n * truth[p] for p, n in patterns.items())
+        no = sum(n * (1 - truth[p]) for p, n in patterns.items())
     return truth
 
 
@@ -151,9 +161,9 @@ def train_span_classifier(spans: DataFrame) -> SpanClassifier:
     """Learn from a column ``span`` of proposals without labels.
 
     Only counts reach the Spark driver: one row per combination of votes and
-    shape, of which there are at most 2^4 * 7 * 7 * 5 * 4 * 2.
+    shape, of which there are at most 2^5 * 7 * 7 * 5 * 4 * 2.
     """
-    n_votes = 4
+    n_votes = len(EXPECTED_RATES)
     cols = [c.alias(f"c{k}") for k, c in enumerate([*votes(F.col("span")), *shape(F.col("span"))])]
     rows = [(tuple(r[:n_votes]), tuple(r[n_votes:-1]), r[-1])
             for r in spans.select(*cols).groupBy(*(f"c{k}" for k in range(len(cols)))).count().collect()]
@@ -182,10 +192,12 @@ def find_private_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``base`` has the valid matches of the exact patterns; ``spans`` adds the
     proposals that the classifier accepts. Positions count code points from 0,
-    ends are exclusive. NULL and empty texts have empty arrays.
+    ends are exclusive. NULL and empty texts have empty arrays. Columns of ``docs``
+    that are called like the added ones are replaced; all others stay.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    found = stored(docs.select(*(c for c in docs.columns if c != text), base_spans(whole).alias("base"),
+    others = docs.drop(text, "base", "spans").columns
+    found = stored(docs.select(*others, base_spans(whole).alias("base"),
                                proposed_spans(whole).alias("_proposed")), "private-spans")
     classifier = train_span_classifier(found.select(F.explode(F.concat("base", "_proposed")).alias("span")))
     return (found.withColumn("spans", F.concat("base", F.filter("_proposed", classifier.accepts))).drop("_proposed"))

@@ -188,17 +188,18 @@ def _prune(cells: list[tuple], rule: list[tuple[int, int, bool]]) -> tuple[list[
     return best, worth(best)
 
 
-def learn_decision_list(labelled: DataFrame, min_precision: float = 0.8, max_rules: int = 12) -> DecisionList:
+def learn_decision_list(labelled: DataFrame, min_precision: float = 0.8, max_rules: int | None = None) -> DecisionList:
     """Learn ordered rejection rules from ``labelled``: the features, doc_id and ``bad`` (0 or 1).
 
     A rule is accepted only if, on held-out labels, at least ``min_precision``
-    of what it rejects is bad. Without bad or good labels the list is empty and
+    of what it rejects is bad, and the list ends with the first that is not,
+    or after ``max_rules``. Without bad or good labels the list is empty and
     keeps every document.
     """
     cuts = candidate_cuts(labelled)
     cells = count_cells(labelled, cuts)
     names, n_cuts, rules = list(FEATURES), [len(cuts[f]) for f in FEATURES], []
-    while len(rules) < max_rules:
+    while max_rules is None or len(rules) < max_rules:
         grown = _grow([c for c in cells if not c[1]], n_cuts)
         if not grown:
             break

@@ -63,8 +63,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     NULL and empty texts quote nothing. Messages without a thread or position
     stay on their own, and rows that repeat thread and position share their
-    links.
+    links. An empty table stays empty. Columns of ``messages`` that are called
+    like the added ones are replaced; all others stay.
     """
+    messages = messages.drop("reply_to", "root", "level", "n_quotes")
     parsed = messages.withColumn("_parts", passages(F.col("text"))).withColumn("text", own_text(F.col("_parts")))
     parsed = stored(parsed.withColumn("_quoted", F.filter("_parts", lambda p: p["level"] > 0)).drop("_parts"), "messages")
     texts = F.array_union(F.array("text"), F.split("text", "\n"))

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.columns import row_digest
 from reviewlens.llm.graph import connected_components
 from reviewlens.llm.storage import stored
 from reviewlens.session import ship_package
@@ -99,15 +100,28 @@ def linked_in_cells(members: DataFrame, max_bits: int, segment_bits: int) -> Dat
             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b"))
 
 
+def grid_groups(points: int, max_bits: int, members: int = 16) -> int:
+    """The fewest groups of two-bit segments whose cells hold about ``members`` of so many unrelated fingerprints or fewer.
+
+    Two random segments have equal bit counts with a chance of 3/8. More
+    groups make finer cells, but put each fingerprint into more of them.
+    """
+    groups = max_bits + 3
+    while groups < BITS // 2 and points * 0.375 ** (BITS / 2 * (groups - max_bits) / groups) > members:
+        groups += 1
+    return groups
+
+
 def near_fingerprints(points: DataFrame, max_bits: int = 3, dense: int = 1000) -> DataFrame:
     """All pairs (a, b) of distinct fingerprints ``fp`` that differ in ``max_bits`` bits or fewer, some of them twice.
 
-    The first grid counts the bits of two-bit segments. Cells of more than
-    ``dense`` members are divided again by a grid of 16 groups of single
-    bits, whose cells cannot hold more than 2 ** (4 * max_bits) fingerprints
-    whatever the size of the table.
+    The first grid counts the bits of two-bit segments and is as fine as the
+    number of fingerprints asks for. Where related texts still crowd a cell
+    with more than ``dense`` members, it is divided again by a grid of 16
+    groups of single bits, whose cells cannot hold more than
+    2 ** (4 * max_bits) fingerprints whatever the size of the table.
     """
-    cells = grid_cells(points, max_bits, 2, max_bits + 3)
+    cells = grid_cells(points, max_bits, 2, grid_groups(points.count(), max_bits))
     shared = cells.groupBy("side", "cell").count().where("count > 1")
     members = stored(cells.join(shared, ["side", "cell"]), "grid-cells")
     crowded = members.where(F.col("count") > dense).select("fp").distinct()
@@ -142,11 +156,11 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
 
     The row with the smallest doc_id stays, of several with the same one that
     with the smallest digest. Groups are told apart by their fingerprints, so
-    different texts stay even if they share a doc_id or have none.
+    different texts stay even if they share a doc_id or have none. Further
+    columns may have any name and type; an empty table stays empty.
     """
     ship_package(docs.sparkSession)
-    others = [c for c in docs.columns if c != "text"]
-    digest = F.concat_ws(" ", F.md5(F.coalesce("text", F.lit(""))), F.xxhash64(*others))
+    digest = row_digest(docs)
     marked = stored(docs.select("doc_id", digest.alias("digest"), fingerprint(F.col("text"), shingle_words).alias("fp")),
                     "fingerprints")
     best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("best")

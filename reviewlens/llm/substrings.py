@@ -102,12 +102,18 @@ def packed(parts: list[tuple[int, np.ndarray]], buckets: int, both_ways: bool) -
         group = np.cumsum(fresh) - 1
         later = np.bincount(group, later)[group] > 0
     asked = dealt(keys[fresh], docs[fresh], keys[fresh] % np.uint64(buckets))
-    known = dealt(keys[later], docs[later], docs[later] % buckets)
+    known = dealt(keys[later], docs[later], bucket_of(docs[later], buckets))
     rows = pa.concat_tables([asked.append_column("settled", pa.array([False] * len(asked), pa.bool_())),
                              known.append_column("settled", pa.array([True] * len(known), pa.bool_()))])
     yield from rows.combine_chunks().to_batches()
 
 
+def bucket_of(docs: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket for each doc_id, spread evenly whatever steps the ids come in."""
+    mixed = docs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(32)) % np.uint64(buckets)
+
+
 def dealt(keys: np.ndarray, docs: np.ndarray, where: np.ndarray) -> pa.Table:
     """One row (bucket, keys, docs) with packed arrays for each bucket in ``where``."""
     order = np.argsort(where, kind="stable")
@@ -152,7 +158,7 @@ def found_in_others(docs: DataFrame, keys_of: Callable[[dict], np.ndarray], buck
             later = np.bincount(group, later)[group] > 0
         known_keys, known_ids = unpacked(table.filter(table["settled"]))
         keys, ids = np.concatenate((keys[later], known_keys)), np.concatenate((ids[later], known_ids))
-        return dealt(keys, ids, ids % buckets)
+        return dealt(keys, ids, bucket_of(ids, buckets))
 
     def gather(table: pa.Table) -> pa.Table:
         keys, ids = unpacked(table)
