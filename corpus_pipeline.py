@@ -2,8 +2,9 @@
 
 Every stage takes (spark, docs, location) and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents. All but the
-last return the columns of ``docs``. Documents with NULL or empty texts have no
-language and go in the first stage; no stage fails on them.
+last return the columns of ``docs``, which may have further columns of any
+name; the last adds the places in the mix. Documents with NULL or empty texts
+have no language and go in the first stage; no stage fails on them.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import decontamination, language, mixing, private_data, simhash
+from reviewlens.llm.columns import free_name
 from reviewlens.session import scratch_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents without letters; a missing ``lang`` is filled in, with ``und`` if no document has one."""
-    found = language.with_languages(docs, language.learn_languages(docs)).where(F.size("languages") > 0)
-    return found.withColumn("lang", F.coalesce("lang", language.main_language(F.col("languages")))).select(docs.columns)
+    name = free_name(docs, "languages")
+    found = language.with_languages(docs, language.learn_languages(docs), into=name).where(F.size(name) > 0)
+    return found.withColumn("lang", F.coalesce("lang", language.main_language(F.col(name)))).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -29,19 +32,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that hold a test item."""
     items = spark.read.parquet(f"{location}/benchmark.parquet")
-    return decontamination.with_leaks(docs, items).where(F.size("leaks") == 0).select(docs.columns)
+    name = free_name(docs, "leaks")
+    return decontamination.with_leaks(docs, items, into=name).where(F.size(name) == 0).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Replace personal data and credentials by their kind in brackets."""
-    found = private_data.find_private_data(docs.withColumn("_whole", F.col("text")))
-    masked = found.withColumn("text", private_data.mask(F.col("_whole"), F.col("spans")))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = private_data.find_private_data(docs.select(F.struct("*").alias("row"), "text"))
+    text = private_data.mask(F.col("row.text"), F.col("spans")).alias("text")
+    masked = found.select(*(text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents with the words that the mix takes of them and their training positions, in training order."""
-    return mixing.mix_documents(docs)
+    """The documents in training order, with the words that the mix takes of each and its training positions."""
+    return mixing.in_training_order(docs)
 
 
 STAGES = [
