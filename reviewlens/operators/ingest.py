@@ -48,7 +48,7 @@ def accepted_occurrences(pages: DataFrame, max_reviews: int | None = 2000,
     """Apply each pull's stop rules, language filter and cap (None: no cap).
 
     Returns one row per delivered review element: ``run_id, appid, page_no,
-    position, recommendationid`` and the element itself as ``review``.
+    fetched_at, position, recommendationid`` and the element itself as ``review``.
     """
     p = distinct_pages(pages)
     bad, last = _is_bad_page(), _is_last_page()
@@ -62,7 +62,7 @@ def accepted_occurrences(pages: DataFrame, max_reviews: int | None = 2000,
     # Keep each element with its index in the page, then only the wanted language.
     indexed = F.transform("reviews", lambda r, i: F.struct(i.alias("position"), r.alias("review")))
     matching = F.filter(indexed, lambda e: e["review"]["language"] == F.lit(language))
-    per_page = kept.select("run_id", "appid", "page_no", matching.alias("_m"))
+    per_page = kept.select("run_id", "appid", "page_no", "fetched_at", matching.alias("_m"))
     per_page = per_page.withColumn("_n", F.size("_m"))
 
     # Reviews of the pull before each page. The pages are already partitioned by
@@ -73,10 +73,10 @@ def accepted_occurrences(pages: DataFrame, max_reviews: int | None = 2000,
         max_reviews = (1 << 63) - 1
     capped = (per_page.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
               .filter(F.col("_offset") < max_reviews))
-    exploded = capped.select("run_id", "appid", "page_no", "_offset",
+    exploded = capped.select("run_id", "appid", "page_no", "fetched_at", "_offset",
                              F.posexplode("_m").alias("_k", "_e"))
     return (exploded.filter(F.col("_offset") + F.col("_k") < max_reviews)
-            .select("run_id", "appid", "page_no",
+            .select("run_id", "appid", "page_no", "fetched_at",
                     F.col("_e.position").cast("int").alias("position"),
                     F.col("_e.review.recommendationid").alias("recommendationid"),
                     F.col("_e.review").alias("review")))
@@ -119,6 +119,11 @@ def _missing_field() -> F.Column:
     return expr
 
 
+def complete(occurrences: DataFrame) -> DataFrame:
+    """Accepted occurrences with all required fields."""
+    return occurrences.filter(_missing_field().isNull())
+
+
 def rejected_page_reviews(occurrences: DataFrame) -> DataFrame:
     """Accepted occurrences lacking a required field, naming the first one missing."""
     return (occurrences.withColumn("missing", _missing_field())
@@ -134,8 +139,7 @@ def normalized_page_reviews(occurrences: DataFrame) -> DataFrame:
     text = F.coalesce(r["review"], F.lit(""))
     wvs = F.when(r["weighted_vote_score"].isNull(), F.lit(0.0)).otherwise(
         F.expr("try_cast(review.weighted_vote_score AS DOUBLE)"))
-    complete = occurrences.filter(_missing_field().isNull())
-    return complete.select(
+    return complete(occurrences).select(
         "run_id", "page_no", "position",
         r["recommendationid"].alias("recommendation_id"),
         "appid",

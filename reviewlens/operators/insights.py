@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import pct
 from reviewlens.operators.reviews import DAY_SQL, SIGNED_SQL, scored_reviews
+from reviewlens.session import default_partitions
 
 #: A letter or digit and the letters, digits and combining marks that follow it.
 WORD = r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"
 
+#: Games of one author that are paired with as many others in one step.
+PAIRED_AT_ONCE = 256
+
+#: Strength that a change of chance alone exceeds in one of twenty games.
+CHANCE_LIMIT = 1.358
+
 
 def patch_window_comparison(patches: DataFrame, reviews: DataFrame, scores: DataFrame, weeks: int = 4) -> DataFrame:
     """Opinion on a game in the weeks before each of its dated updates and from the release day on.
@@ -40,20 +47,53 @@ def patch_window_comparison(patches: DataFrame, reviews: DataFrame, scores: Data
         *both("avg_sentiment", lambda side: F.round(F.try_divide(total("sentiment", side), total("scored", side)), 3))))
 
 
+def opinion_turning_points(daily: DataFrame, patches: DataFrame) -> DataFrame:
+    """The day on which each game's recommend rate changed most, and the latest update up to that day.
+
+    ``daily`` has the verdicts and recommendations per appid and day. A day
+    splits a game's verdicts in two; the one whose sides differ most from the
+    game's overall rate, in numbers of reviews, is the turning point. Its
+    strength says how many standard deviations that is for verdicts in random
+    order. Games with verdicts on a single day have no such day.
+    """
+    game, so_far = Window.partitionBy("appid"), Window.partitionBy("appid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    split = (daily.filter(F.col("day").isNotNull() & (F.col("verdicts") > 0)).select(
+        "appid", "day", F.sum("verdicts").over(game).alias("n"), F.sum("ups").over(game).alias("r"),
+        F.sum("verdicts").over(so_far).alias("b"), F.sum("ups").over(so_far).alias("q")).filter("b > 0"))
+    wide = {c: F.col(c).cast("decimal(19,0)") for c in "nrbq"}  # products of two counts can exceed a long
+    turning = (split.withColumn("gap", F.abs(wide["q"] * wide["n"] - wide["b"] * wide["r"]))
+               .groupBy("appid").agg(F.max(F.struct("gap", (-F.unix_date("day")).alias("earlier"), "day", "n", "r", "b", "q")).alias("t"))
+               .select("appid", "t.*"))
+    released = patches.select(F.col("appid").alias("_appid"), "patch_id", "released_at").filter(F.col("released_at").isNotNull())
+    latest = (turning.join(released, (F.col("appid") == F.col("_appid")) & (F.to_date("released_at") <= F.col("day")))
+              .groupBy("_appid").agg(F.max(F.struct("released_at", "patch_id"))["patch_id"].alias("patch_id")))
+    n, r, b, q = (F.col(c).cast("double") for c in "nrbq")
+    strength = F.when((F.col("r") > 0) & (F.col("r") < F.col("n")), F.col("gap").cast("double") / F.sqrt(n * r * (n - r))).otherwise(0.0)
+    return (turning.join(latest, F.col("appid") == F.col("_appid"), "left").withColumn("strength", strength).select(
+        "appid", F.col("day").alias("turning_day"), F.col("b").alias("before_reviews"), (F.col("n") - F.col("b")).alias("after_reviews"),
+        pct(q / b, None).alias("before_recommend_pct"), pct((r - q) / (n - b), None).alias("after_recommend_pct"),
+        "strength", (F.col("strength") > CHANCE_LIMIT).alias("is_change"), "patch_id"))
+
+
 def related_games(reviews: DataFrame, n: int = 10) -> DataFrame:
     """For each game, the ``n`` games whose recommending authors overlap most with its own.
 
     Similarity is the share of authors who recommend both among those who
     recommend either. Authors who recommend the same games are counted together
     before their games are paired, and the pairs are summed before the shuffle.
+    Long lists are paired in blocks that are spread over the tasks.
     """
     games = (reviews.filter((F.col("voted_up") == 1) & F.col("steamid").isNotNull())
              .groupBy("steamid").agg(F.array_sort(F.collect_set("appid")).alias("games"))
              .groupBy("games").agg(F.count(F.lit(1)).alias("authors")))
     fans = games.select(F.explode("games").alias("appid"), "authors").groupBy("appid").agg(F.sum("authors").alias("fans"))
-    pairs = (games.select("authors", "games", F.posexplode("games").alias("at", "a"))
-             .select("authors", "a", F.explode(F.slice("games", F.col("at") + 2, F.size("games"))).alias("b"))
-             .groupBy("a", "b").agg(F.sum("authors").alias("shared_fans")))
+    blocks = F.transform(F.sequence(F.lit(1), F.size("games"), F.lit(PAIRED_AT_ONCE)), lambda k: F.slice("games", k, PAIRED_AT_ONCE))
+    pairs = (games.select("authors", blocks.alias("blocks"))
+             .select("authors", "blocks", F.posexplode("blocks").alias("at", "first"))
+             .select("authors", "first", F.explode(F.slice("blocks", F.col("at") + 1, F.size("blocks"))).alias("second"))
+             .repartition(default_partitions(reviews.sparkSession))
+             .select("authors", "second", F.explode("first").alias("a")).select("authors", "a", F.explode("second").alias("b"))
+             .filter("a < b").groupBy("a", "b").agg(F.sum("authors").alias("shared_fans")))
     similar = (pairs.join(fans.select(F.col("appid").alias("a"), F.col("fans").alias("fans_a")), "a")
                .join(fans.select(F.col("appid").alias("b"), F.col("fans").alias("fans_b")), "b")
                .select("a", "b", "shared_fans",
@@ -114,6 +154,23 @@ FROM p LEFT JOIN r ON r.appid = p.appid AND r.day >= p.released_on - 28 AND r.da
 GROUP BY ALL
 """
 
+OPINION_TURNING_POINTS_SQL = f"""
+WITH d AS (SELECT r.appid, {DAY_SQL} AS day, count(*) AS v, sum(r.voted_up) AS u FROM reviews r
+           WHERE r.voted_up IN (0, 1) AND r.timestamp_created IS NOT NULL GROUP BY ALL),
+s AS (SELECT appid, day, sum(v) OVER g AS n, sum(u) OVER g AS r, sum(v) OVER p AS b, sum(u) OVER p AS q
+      FROM d WINDOW g AS (PARTITION BY appid),
+                    p AS (PARTITION BY appid ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+t AS (SELECT *, abs(q * n - b * r) AS gap FROM s WHERE b > 0
+      QUALIFY row_number() OVER (PARTITION BY appid ORDER BY gap DESC, day) = 1),
+c AS (SELECT *, CASE WHEN r IN (0, n) THEN 0 ELSE gap / sqrt(n::DOUBLE * r * (n - r)) END AS strength FROM t)
+SELECT appid, day AS turning_day, b::BIGINT AS before_reviews, (n - b)::BIGINT AS after_reviews,
+       100.0::DOUBLE * q / b AS before_recommend_pct, 100.0::DOUBLE * (r - q) / (n - b) AS after_recommend_pct,
+       strength, strength > 1.358 AS is_change,
+       (SELECT p.patch_id FROM patch_notes p WHERE p.appid = c.appid AND CAST(p.released_at AS DATE) <= c.day
+        ORDER BY p.released_at DESC, p.patch_id DESC LIMIT 1) AS patch_id
+FROM c
+"""
+
 RELATED_GAMES_SQL = """
 WITH f AS (SELECT DISTINCT appid, steamid FROM reviews WHERE voted_up = 1 AND steamid IS NOT NULL),
 n AS (SELECT appid, count(*) AS fans FROM f GROUP BY appid),
