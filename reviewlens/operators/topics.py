@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,67 +19,83 @@ def review_words(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower))
 
 
-def learn_topics(reviews: DataFrame, topics: int = 20, words: int = 10, vocabulary: int = 10_000, rounds: int = 30,
-                 seed: int = 42) -> list[list[str]]:
-    """Topics by latent Dirichlet allocation over ``reviews`` (words), each as its most typical words, best first.
+def shared_reviews(reviews: DataFrame, known: list[str]) -> np.ndarray:
+    """How many ``reviews`` (words) hold each pair of the ``known`` words; a word with itself gives its own number.
 
-    Words of over half of all reviews say nothing about a topic and are left
-    out. Only the ``vocabulary`` most common others are looked at, so the model
-    has a size that does not depend on the number of reviews. No two topics
-    have the same set of words. Fewer topics are learned if too few words are
-    there.
+    Each task adds up its own table of pairs, and Spark adds up those tables.
     """
-    total = reviews.count()
-    common = (reviews.select(F.explode("words").alias("word")).groupBy("word").count().filter(2 * F.col("count") <= total)
-              .orderBy(F.desc("count"), "word").limit(vocabulary))
-    known = [r["word"] for r in common.collect()]
-    if len(known) < words:
-        return []
-    counted = CountVectorizerModel.from_vocabulary(known, inputCol="words", outputCol="counts")
-    model = LDA(k=topics, maxIter=rounds, seed=seed, featuresCol="counts", optimizer="online").fit(counted.transform(reviews))
-    found: list[list[str]] = []
-    for weights in model.topicsMatrix().toArray().T:
-        order = np.argsort(-weights, kind="stable").tolist()
-        best, others = order[:words], order[words:]
-        while {known[i] for i in best} in map(set, found) and others:
-            best[-1] = others.pop(0)
-        if {known[i] for i in best} not in map(set, found):
-            found.append([known[i] for i in best])
+    size, values = len(known), pa.array(known)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            words = batch.column(0)
+            place = pc.fill_null(pc.index_in(words.flatten(), value_set=values), -1).to_numpy(zero_copy_only=False)
+            review = np.repeat(np.arange(len(words)), words.value_lengths())
+            present = np.zeros((len(words), size), np.float32)
+            present[review[place >= 0], place[place >= 0]] = 1
+            total += present.T @ present
+        a, b = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(total[a, b].astype(np.int64))], ["a", "b", "n"])
+
+    pairs = reviews.select("words").mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros((size, size))
+    counts[pairs["a"], pairs["b"]] = pairs["n"]
+    return counts
+
+
+def affinity(counts: np.ndarray, total: int) -> np.ndarray:
+    """How much more often than by chance two words share a review: 1 always together, 0 by chance, -1 never together."""
+    both, each = counts / total, np.diag(counts) / total
+    with np.errstate(divide="ignore", invalid="ignore"):
+        found = np.log(both / np.outer(each, each)) / -np.log(both)
+    return np.where(both > 0, np.where(both < 1, found, 1.0), -1.0)
+
+
+def grow_topics(counts: np.ndarray, total: int, topics: int, words: int) -> list[list[int]]:
+    """Groups of words, most typical first: each begins with a common pair of words and takes in what shares reviews with all of it."""
+    near, found = affinity(counts, total), []
+    free = np.ones(len(counts), bool)
+    pull = np.triu(near * np.sqrt(counts), 1)
+    while len(found) < topics and free.sum() >= words:
+        topic = list(np.unravel_index(np.argmax(np.where(np.outer(free, free), pull, -np.inf)), pull.shape))
+        while len(topic) < words:
+            closeness = np.where(free, near[topic].sum(axis=0), -np.inf)
+            closeness[topic] = -np.inf
+            topic.append(int(closeness.argmax()))
+        free[topic] = False
+        found.append(sorted(map(int, topic), key=lambda k: (-near[k, topic].sum(), k)))
     return found
 
 
-def review_topics(reviews: DataFrame, least_words: int = 3, **settings) -> DataFrame:
-    """(topic, words, reviews, recommend_pct, coherence) of each topic that ``learn_topics`` finds, most reviews first.
+def review_topics(reviews: DataFrame, topics: int = 20, words: int = 10, least_words: int = 3, vocabulary: int = 1000) -> DataFrame:
+    """(topic, words, reviews, recommend_pct, coherence) of up to ``topics`` topics, most reviews first.
 
+    A topic is ``words`` words that tend to share reviews, and no word belongs to
+    two. Words of over half of all reviews say nothing about a topic and are
+    left out; of the others the ``vocabulary`` most common ones are looked at.
     A review touches a topic if it has ``least_words`` of its words. Coherence is
-    the mean over all pairs of the topic's words of how much more often than by
-    chance they share a review: 1 always together, 0 by chance, -1 never together.
+    the mean ``affinity`` of all pairs of the topic's words.
+
+    Only the counts of pairs of words reach the Spark driver. If there are too few
+    words for a topic, the table is empty.
     """
     rows = (reviews.filter(F.col("review_text").isNotNull())
             .select("voted_up", review_words(F.col("review_text")).alias("words")).checkpoint())
     total = rows.count()
-    topics = learn_topics(rows, **settings)
-    spark = reviews.sparkSession
-    listed = F.array(*(F.array(*map(F.lit, words)) for words in topics)) if topics else F.array().cast("array<array<string>>")
-    hits = (rows.select("voted_up", "words", F.posexplode(listed).alias("topic", "typical"))
-            .select("voted_up", "topic", F.array_sort(F.array_intersect("typical", "words")).alias("found")).filter(F.size("found") > 0))
-    touched = hits.filter(F.size("found") >= least_words).groupBy("topic").agg(
-        F.count(F.lit(1)).alias("reviews"), pct(F.avg("voted_up"), None).alias("recommend_pct"))
-    # Each word with itself gives its own count; there are topics x words^2 / 2 pairs at most.
-    pairs = (hits.select("topic", "found", F.explode("found").alias("a")).select("topic", "a", F.explode("found").alias("b"))
-             .filter("a <= b").groupBy("topic", "a", "b").count().collect())
-    counts = {(r["topic"], r["a"], r["b"]): r["count"] / total for r in pairs}
-
-    def together(topic: int, a: str, b: str) -> float:
-        a, b = sorted((a, b), key=lambda w: w.encode())
-        both = counts.get((topic, a, b), 0)
-        if both in (0, 1):
-            return 2.0 * both - 1
-        return float(np.log(both / (counts[topic, a, a] * counts[topic, b, b])) / -np.log(both))
-
-    coherence = [(k, words, float(np.mean([together(k, a, b) for i, a in enumerate(words) for b in words[:i]])))
-                 for k, words in enumerate(topics)]
-    named = spark.createDataFrame(coherence, "topic int, words array<string>, coherence double")
-    table = named.join(touched, "topic", "left").select("words", F.coalesce("reviews", F.lit(0)).alias("reviews"), "recommend_pct", "coherence")
+    common = (rows.select(F.explode("words").alias("word")).groupBy("word").count().filter(2 * F.col("count") <= total)
+              .orderBy(F.desc("count"), "word").limit(vocabulary))
+    known = [r["word"] for r in common.collect()]
+    found: list[tuple[int, list[str], float]] = []
+    if len(known) >= words:
+        counts = shared_reviews(rows, known)
+        near, pairs = affinity(counts, total), np.triu_indices(words, 1)
+        found = [(k, [known[i] for i in topic], float(near[np.ix_(topic, topic)][pairs].mean()))
+                 for k, topic in enumerate(grow_topics(counts, total, topics, words))]
+    named = reviews.sparkSession.createDataFrame(found, "id int, words array<string>, coherence double")
+    hits = [F.when(F.size(F.array_intersect("words", F.array(*map(F.lit, topic)))) >= least_words, F.lit(k)) for k, topic, _ in found]
+    touched = (rows.select("voted_up", F.explode(F.array_compact(F.array(*hits).cast("array<int>"))).alias("id"))
+               .groupBy("id").agg(F.count(F.lit(1)).alias("reviews"), pct(F.avg("voted_up"), None).alias("recommend_pct")))
     number = F.row_number().over(Window.orderBy(F.desc("reviews"), "words"))  # a row per topic
-    return table.select(number.alias("topic"), "words", "reviews", "recommend_pct", "coherence")
+    return (named.join(touched, "id", "left").withColumn("reviews", F.coalesce("reviews", F.lit(0)))
+            .select(number.alias("topic"), "words", "reviews", "recommend_pct", "coherence"))

@@ -26,7 +26,7 @@ def test_topics_cover_reviews_and_figures_are_right(spark, sf_medium):
         both = [(a, b, sum(a in words and b in words for words, _ in texts) / len(texts)) for a, b in combinations(t.words, 2)]
         each = [math.log(p / (share[a] * share[b])) / -math.log(p) if p else -1 for a, b, p in both]
         assert math.isclose(t.coherence, sum(each) / 45, abs_tol=1e-9)
-    print("touched", len(touched) / len(texts), "coherence", sum(t.coherence for t in topics) / 20)
+    assert sum(t.coherence for t in topics) / 20 > 0.3
     assert len(touched) >= len(texts) / 3
 
 
