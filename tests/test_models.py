@@ -157,3 +157,14 @@ def test_stratified_split_meets_each_class_quota(spark, data_root):
     test = split[split["split"] == "test"]["voted_up"].value_counts().to_dict()
     assert test == quotas and sum(quotas.values()) == -(-len(split) // 4)
     assert split["recommendation_id"].is_unique
+
+
+def test_training_rows_are_spread_by_their_number(spark):
+    # Few rows share one task, more rows use every core, and no task gets more than the given most.
+    assert [models.tasks_for(n, 12, 10_000, 200_000) for n in (0, 9_000, 45_000, 1_000_000, 20_000_000)] == [1, 1, 5, 12, 100]
+    data = _synthetic(spark, n=2000).coalesce(1)
+    for tasks in (1, 4):
+        _, rows = models.training_vectors(data, list(MODEL_FEATURES), F.lit(1.0), tasks)
+        sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+        assert len(sizes) == tasks and sum(sizes) == 2000
+        assert max(sizes) < 1.2 * 2000 / tasks
